@@ -58,16 +58,20 @@ def as_decimal(c: str | Column) -> Column:
     return col_of(c).cast("decimal(38,10)")
 
 
-def ratio_half_up(num: str | Column, den: str | Column, places: int) -> Column:
-    """``num / den`` computed exactly in decimal and rounded half away from zero.
+# Operands of exact quotients are cast to this type: 18 integer digits hold
+# any count or amount here, and Spark then keeps 18 decimal places in the
+# quotient, so rounding it to 2 or 4 places cannot land on the wrong side.
+QUOTIENT_OPERAND = "decimal(20,2)"
 
-    Returns a double, NULL when ``den`` is 0 or either side is NULL. Integer
-    counts are cast to ``decimal(20,0)`` so the quotient carries 18 places.
-    """
-    n = col_of(num)
-    d = col_of(den)
-    q = F.try_divide(n, d)
-    return F.round(q, places).cast("double")
+
+def exact_quotient(num: str | Column, den: str | Column) -> Column:
+    """``num / den`` in decimal with 18 places, NULL when ``den`` is 0 or either is NULL."""
+    return F.try_divide(col_of(num).cast(QUOTIENT_OPERAND), col_of(den).cast(QUOTIENT_OPERAND))
+
+
+def ratio_half_up(num: str | Column, den: str | Column, places: int) -> Column:
+    """``num / den`` computed exactly in decimal and rounded half away from zero, as a double."""
+    return F.round(exact_quotient(num, den), places).cast("double")
 
 
 def count_decimal(c: str | Column) -> Column:

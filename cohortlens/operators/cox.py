@@ -71,23 +71,29 @@ def _pairs(p: int) -> list[tuple[int, int]]:
 
 
 def _moments(frame: DataFrame, beta: np.ndarray, p: int) -> dict:
-    """Per-duration sums at ``beta``, sorted by duration descending."""
+    """Per-duration sums at ``beta``, sorted by duration descending.
+
+    The weights are projected once so that the aggregate holds only plain
+    column sums, which keeps its generated code small.
+    """
     eta = sum((F.col(f"z{j}") * float(beta[j]) for j in range(p)), F.lit(0.0))
-    w = F.exp(eta)
-    e = F.col("e").cast("double")
+    base = frame.select(
+        "t", F.col("e").cast("double").alias("e"), *[f"z{j}" for j in range(p)], eta.alias("eta")
+    ).withColumn("w", F.exp("eta")).withColumn("ew", F.col("e") * F.col("w"))
+    e, w, ew = F.col("e"), F.col("w"), F.col("ew")
     aggs = [
         F.sum(e).alias("d"),
-        F.sum(e * eta).alias("xeta"),
+        F.sum(e * F.col("eta")).alias("xeta"),
         F.sum(w).alias("s0"),
-        F.sum(e * w).alias("e0"),
+        F.sum(ew).alias("e0"),
     ]
     for j in range(p):
         z = F.col(f"z{j}")
-        aggs += [F.sum(w * z).alias(f"s1_{j}"), F.sum(e * w * z).alias(f"e1_{j}"), F.sum(e * z).alias(f"x_{j}")]
+        aggs += [F.sum(w * z).alias(f"s1_{j}"), F.sum(ew * z).alias(f"e1_{j}"), F.sum(e * z).alias(f"x_{j}")]
     for j, k in _pairs(p):
         zz = F.col(f"z{j}") * F.col(f"z{k}")
-        aggs += [F.sum(w * zz).alias(f"s2_{j}_{k}"), F.sum(e * w * zz).alias(f"e2_{j}_{k}")]
-    rows = frame.groupBy("t").agg(*aggs).collect()
+        aggs += [F.sum(w * zz).alias(f"s2_{j}_{k}"), F.sum(ew * zz).alias(f"e2_{j}_{k}")]
+    rows = base.groupBy("t").agg(*aggs).collect()
     rows.sort(key=lambda r: -r["t"])
 
     def get(key: str) -> np.ndarray:
@@ -207,7 +213,11 @@ def fit_cox(
     max_abs_coef: float = 30.0,
     driver_event_limit: int = DRIVER_EVENT_LIMIT,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and standard errors in original units."""
+    """Coefficients and standard errors in original units.
+
+    ``rows`` is read once per Newton step, so it should be materialized
+    (``model_rows`` does that).
+    """
     if ties not in ("efron", "breslow"):
         raise ValueError("ties must be 'efron' or 'breslow'")
     p = len(cols)
@@ -222,12 +232,10 @@ def fit_cox(
     constant = [names[j] for j in range(p) if not sd[j] > 0]
     if constant:
         raise CoxFitError(f"singular information matrix: constant covariates {constant}")
-    frame = durable(
-        rows.select(
-            F.col(duration).cast("double").alias("t"),
-            F.col(event).cast("int").alias("e"),
-            *[((c - float(mean[j])) / float(sd[j])).alias(f"z{j}") for j, c in enumerate(cols)],
-        )
+    frame = rows.select(
+        F.col(duration).cast("double").alias("t"),
+        F.col(event).cast("int").alias("e"),
+        *[((c - float(mean[j])) / float(sd[j])).alias(f"z{j}") for j, c in enumerate(cols)],
     )
     efron = ties == "efron"
     beta = np.zeros(p)
@@ -272,6 +280,29 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
+def _summary(spark: SparkSession, names: list[str], coef: np.ndarray, se: np.ndarray) -> DataFrame:
+    out = []
+    for name, b, s in zip(names, coef, se):
+        z = abs(b / s)
+        pval = math.erfc(z / math.sqrt(2.0))
+        neg_log2 = float(-math.log2(pval)) if pval > 0 else math.inf
+        out.append(Row(name, float(b), float(math.exp(b)), float(s), float(pval), neg_log2))
+    return spark.createDataFrame(out, SUMMARY_SCHEMA)
+
+
+def model_rows(
+    survival: DataFrame,
+    channels: DataFrame,
+    numeric: Sequence[str] = NUMERIC,
+    categorical: str = CATEGORICAL,
+    duration: str = "observed_duration_t",
+    event: str = "event_churned_e",
+) -> DataFrame:
+    """The modelled customers with only the columns the fit reads, materialized once."""
+    rows = cox_rows(survival, channels, numeric, categorical)
+    return durable(rows.select("customer_id", categorical, duration, event, *numeric))
+
+
 def cox_ph(
     survival: DataFrame,
     channels: DataFrame,
@@ -279,35 +310,34 @@ def cox_ph(
     categorical: str = CATEGORICAL,
     ties: str = "efron",
     driver_event_limit: int = DRIVER_EVENT_LIMIT,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """Coefficient, hazard ratio, standard error and Wald p-value per covariate.
 
     Channel dummies are named ``<categorical>_<level>``; the alphabetically
     first level present is the baseline. Fails with ``CoxFitError`` when no
-    maximum exists.
+    maximum exists. ``rows`` may pass in ``model_rows`` already built.
     """
-    rows = cox_rows(survival, channels, numeric, categorical)
+    rows = rows if rows is not None else model_rows(survival, channels, numeric, categorical)
     names, cols, _ = design(rows, numeric, categorical)
     coef, se = fit_cox(rows, names, cols, ties=ties, driver_event_limit=driver_event_limit)
-    out = []
-    for name, b, s in zip(names, coef, se):
-        z = abs(b / s)
-        pval = math.erfc(z / math.sqrt(2.0))
-        out.append(
-            Row(name, float(b), float(math.exp(b)), float(s), float(pval), float(-math.log2(pval)) if pval > 0 else math.inf)
-        )
-    return survival.sparkSession.createDataFrame(out, SUMMARY_SCHEMA)
+    return _summary(rows.sparkSession, names, coef, se)
 
 
 def cox_risk_scores(
     survival: DataFrame,
     channels: DataFrame,
-    summary: DataFrame,
+    summary: DataFrame | None = None,
     numeric: Sequence[str] = NUMERIC,
     categorical: str = CATEGORICAL,
 ) -> DataFrame:
-    """Linear predictor, relative hazard and rank (1 = highest risk) per modelled customer."""
-    rows = cox_rows(survival, channels, numeric, categorical)
+    """Linear predictor, relative hazard and rank (1 = highest risk) per modelled customer.
+
+    Without ``summary`` the model is fitted first on the same rows.
+    """
+    rows = model_rows(survival, channels, numeric, categorical)
+    if summary is None:
+        summary = cox_ph(survival, channels, numeric, categorical, rows=rows)
     coefs = {r["covariate"]: r["coef"] for r in summary.collect()}
     lp = F.lit(0.0)
     for c in numeric:

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import round_half_even_exact
+from ..functions.joins import broadcast_if_small
+from ..functions.numeric import exact_quotient, round_half_even_exact
 from .payback import null_safe_join, status_rule
 
 BY = ("acquisition_channel_id",)
@@ -217,7 +218,7 @@ def dcf_scenarios(
         list(by),
     )
     grid = rows.crossJoin(
-        F.broadcast(scenarios.select("param_id", "wacc_hurdle_rate", "margin_multiplier"))
+        broadcast_if_small(scenarios.select("param_id", "wacc_hurdle_rate", "margin_multiplier"))
     )
     flows = cash_flows(
         grid, ["param_id", *by], F.col("wacc_hurdle_rate"), F.col("margin_multiplier")
@@ -271,7 +272,7 @@ def segment_economics(fact: DataFrame, cac: DataFrame, by: Sequence[str] = BY) -
     out = null_safe_join(margins, spend, list(by), "left")
 
     def quotient(a, b):
-        return F.try_divide(F.col(a), F.col(b).cast("decimal(20,0)")).cast("double")
+        return exact_quotient(a, b).cast("double")
 
     return out.select(
         *by,
@@ -303,9 +304,7 @@ def empirical_dcf_ltv(
         F.col("survival_probability_s_t").alias("survival"),
     )
     rows = null_safe_join(grid, cells, [*by, "forecast_month_t"], "left")
-    mean = F.coalesce(
-        F.try_divide(F.col("_margin"), F.col("_buyers").cast("decimal(20,0)")).cast("double"), F.lit(0.0)
-    )
+    mean = F.coalesce(exact_quotient("_margin", "_buyers").cast("double"), F.lit(0.0))
     r = monthly_rate(annual_wacc)
     t = F.col("forecast_month_t")
     flows = rows.select(
@@ -415,7 +414,7 @@ def budget_response(
     rows = base.join(spent, list(by), "left").withColumn(
         "base_spend", F.coalesce(F.col("_spend"), F.lit(0)).cast("double")
     )
-    grid = rows.crossJoin(F.broadcast(multipliers.select("scenario_id", "spend_multiplier")))
+    grid = rows.crossJoin(broadcast_if_small(multipliers.select("scenario_id", "spend_multiplier")))
     new = F.col("base_spend") * F.col("spend_multiplier")
     grid = grid.withColumn("new_spend", new)
     has_base = F.col("base_spend") != 0

@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cohorts as co
+from ..operators import cox
 from ..operators import lifetime as lt
 from ..operators import payback as pb
+from ..operators import projection as pj
+from ..operators import quality as qa
+from ..operators import reporting as rp
+from ..operators import survival as sv
+from ..operators import weibull as wb
 from ..sources.readers import read_raw_orders as _read_raw_orders
 from ..sources.readers import table_path
 from .models import Models
@@ -100,3 +106,172 @@ def first_order_covariates(spark: SparkSession, folder: str) -> DataFrame:
 
 def survival_input(spark: SparkSession, folder: str) -> DataFrame:
     return models(spark, folder).survival
+
+
+def kaplan_meier(spark: SparkSession, folder: str) -> DataFrame:
+    return sv.kaplan_meier(models(spark, folder).survival)
+
+
+def km_survival_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return sv.km_survival_curves(models(spark, folder).survival)
+
+
+def median_survival_time(spark: SparkSession, folder: str) -> DataFrame:
+    return sv.median_survival_time(sv.kaplan_meier(models(spark, folder).survival))
+
+
+def cox_ph(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return cox.cox_ph(m.survival, m.acquisition_channels)
+
+
+def cox_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return cox.cox_risk_scores(m.survival, m.acquisition_channels)
+
+
+def _fit(m: Models) -> DataFrame:
+    return wb.fit_weibull(sv.restrict_to_dimension(m.survival, m.acquisition_channels))
+
+
+def fit_weibull(spark: SparkSession, folder: str) -> DataFrame:
+    return _fit(models(spark, folder))
+
+
+def fitted_weibull_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return pj.fitted_curves(_fit(models(spark, folder)))
+
+
+def inter_order_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.inter_order_gap_quantiles(models(spark, folder).fact)
+
+
+# projection
+def weibull_curves(spark: SparkSession, folder: str) -> DataFrame:
+    return pj.weibull_curves(models(spark, folder).projection_params)
+
+
+def dcf_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    return pj.planning_dcf_ltv(models(spark, folder).projection_params)
+
+
+def channel_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return pj.channel_summary(pj.planning_dcf_ltv(models(spark, folder).projection_params))
+
+
+def dcf_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return pj.dcf_scenarios(m.projection_params, m.scenario_params)
+
+
+def segment_economics(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return pj.segment_economics(m.fact, m.cac)
+
+
+def empirical_dcf_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return pj.empirical_dcf_ltv(m.fact, sv.km_survival_curves(m.survival, rounded=False))
+
+
+def km_ltv_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    empirical = pj.empirical_dcf_ltv(m.fact, sv.km_survival_curves(m.survival, rounded=False))
+    return pj.km_ltv_summary(empirical, pj.segment_economics(m.fact, m.cac))
+
+
+def data_driven_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return pj.data_driven_ltv(_fit(m), pj.segment_economics(m.fact, m.cac))
+
+
+def budget_response(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return pj.budget_response(m.fact, m.stg_channel_spend, m.budget_scenarios)
+
+
+# reporting
+def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return rp.retention_matrix(pb.cohort_retention(m.cohorts, m.activity))
+
+
+def margin_ltv_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return rp.margin_ltv_matrix(pb.cumulative_ltv(m.cohorts, m.activity))
+
+
+def monthly_unit_economics(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.monthly_unit_economics(models(spark, folder).fact)
+
+
+def discount_refund_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.discount_refund_leakage(models(spark, folder).fact)
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.repeat_purchase_rate(models(spark, folder).fact)
+
+
+def signup_counts(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return rp.signup_counts(m.stg_customers, m.acquisition_channels)
+
+
+def calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.calendar_dimension(models(spark, folder).stg_orders)
+
+
+def orders_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return rp.orders_with_dimensions(m.fact, m.acquisition_channels, rp.calendar_dimension(m.stg_orders))
+
+
+def parse_utm_channels(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return rp.parse_utm_channels(m.raw_customers, m.acquisition_channels)
+
+
+# checks
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return qa.check_unique_keys(m.raw_customers, m.raw_orders)
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return qa.check_foreign_key(m.raw_orders, m.raw_customers)
+
+
+def check_order_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return qa.check_order_bounds(models(spark, folder).raw_orders)
+
+
+def check_order_after_signup(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return qa.check_order_after_signup(m.raw_orders, m.raw_customers)
+
+
+def check_marts(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return qa.check_marts(m.payback, m.survival)
+
+
+def check_projection(spark: SparkSession, folder: str) -> DataFrame:
+    params = models(spark, folder).projection_params
+    return qa.check_projection(pj.weibull_curves(params), pj.planning_dcf_ltv(params))
+
+
+def check_spend_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return qa.check_spend_coverage(m.cac, m.stg_channel_spend)
+
+
+def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return qa.input_quality_report(m.raw_customers, m.raw_orders, m.raw_channel_spend)
+
+
+def quarantine_invalid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return qa.quarantine_invalid_orders(m.raw_orders, m.raw_customers)
