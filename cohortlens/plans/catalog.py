@@ -21,7 +21,9 @@ from ..operators import survival as sv
 from ..operators import weibull as wb
 from ..sources.readers import read_raw_orders as _read_raw_orders
 from ..sources.readers import table_path
+from . import jobs
 from .models import Models
+from .workspace import scratch_path
 
 
 def models(spark: SparkSession, folder: str) -> Models:
@@ -275,3 +277,29 @@ def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_invalid_orders(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return qa.quarantine_invalid_orders(m.raw_orders, m.raw_customers)
+
+
+# jobs: outputs go to a new folder under the session's shared checkpoint folder
+def build_cohort_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.build_cohort_marts(spark, folder, scratch_path(spark, "cohort-marts"))
+
+
+def build_survival_projection(spark: SparkSession, folder: str) -> DataFrame:
+    params = models(spark, folder).projection_params
+    return jobs.build_survival_projection(spark, params, scratch_path(spark, "projection-marts"))
+
+
+def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_marts(spark, folder, scratch_path(spark, "exports"))
+
+
+def register_model_views(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.register_model_views(spark, folder)
+
+
+def write_order_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.write_order_fact_partitioned(models(spark, folder).fact, scratch_path(spark, "order-fact"))
+
+
+def incremental_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.incremental_fact_upsert(spark, folder)
