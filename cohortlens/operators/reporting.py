@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
 from ..functions.numeric import count_decimal, ratio_half_up
+from .cohorts import economics_columns
 from .staging import normalize_channel
 
 BY = ("acquisition_channel_id",)
@@ -234,3 +235,21 @@ def parse_utm_channels(raw_customers: DataFrame, channels: DataFrame) -> DataFra
         (F.col("_raw") != F.col("_token")).alias("had_tracking"),
         "customers",
     )
+
+
+def daily_channel_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, gross and margin per order date and the staged customer's channel.
+
+    ``orders`` are staged orders; unknown customers and NULL channels form the
+    NULL channel group.
+    """
+    priced = orders.select("customer_id", "order_timestamp", "gross_order_value", *economics_columns())
+    return (
+        priced.join(customers.select("customer_id", "acquisition_channel_id"), "customer_id", "left")
+        .groupBy(F.col("order_timestamp").cast("date").alias("order_date"), "acquisition_channel_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("gross_order_value").alias("gross"),
+            F.sum("gross_contribution_margin").alias("margin"),
+        )
+    )

@@ -229,6 +229,11 @@ def orders_with_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return rp.orders_with_dimensions(m.fact, m.acquisition_channels, rp.calendar_dimension(m.stg_orders))
 
 
+def daily_channel_orders(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return rp.daily_channel_orders(m.stg_orders, m.stg_customers)
+
+
 def parse_utm_channels(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
     return rp.parse_utm_channels(m.raw_customers, m.acquisition_channels)
