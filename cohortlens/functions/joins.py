@@ -18,3 +18,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+class ParameterTableTooLarge(ValueError):
+    """Raised when a parameter grid holds more rows than a grid should."""
+
+
+def with_parameter_rows(df: DataFrame, params: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Every row of ``df`` once per row of the small parameter table ``params``.
+
+    The parameter table is counted first and must hold at most ``max_rows``
+    rows; its rows become one literal array that each row of ``df`` explodes,
+    so the grid is built inside the scan of ``df`` without a join.
+    """
+    if params.limit(max_rows + 1).count() > max_rows:
+        raise ParameterTableTooLarge(f"parameter table has more than {max_rows} rows")
+    fields = params.schema.fields
+    rows = params.collect()
+    if not rows:
+        return df.where(F.lit(False)).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    grid = F.array(
+        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
+    )
+    return df.withColumn("_param", F.explode(grid)).select(
+        *df.columns, *[F.col(f"_param.{f.name}").alias(f.name) for f in fields]
+    )

@@ -7,9 +7,11 @@ task. ``sequence_orders`` therefore splits the work:
 
 * customers with at most ``hot_customer_rows`` orders go through one window
   partitioned by customer, which reuses the join's hash partitioning;
-* the few hot customers (at most ``max_hot_customers``, a bounded list that is
-  broadcast) are sequenced in hour-long chunks in parallel, and each chunk is
-  offset by the order count and last order of the chunks before it.
+* the few hot customers (at most ``max_hot_customers``, a bounded list found
+  from a sample and collected) are sequenced in hour-long chunks in parallel,
+  and each chunk is offset by the order count and last order of the chunks
+  before it. The per-chunk table has at most one row per hot customer and
+  hour, whatever the order volume.
 
 Both paths give the same numbers; the split only changes how work is spread.
 """
@@ -33,6 +35,9 @@ HOT_CUSTOMER_ROWS = 100_000
 MAX_HOT_CUSTOMERS = 1_000
 # Width of a sequencing chunk for hot customers, in seconds.
 HOT_CHUNK_SECONDS = 3_600
+# Share of orders sampled to find hot customers, and the sample's seed.
+HOT_SAMPLE_FRACTION = 0.01
+HOT_SAMPLE_SEED = 7
 
 
 def assign_cohorts(
@@ -64,11 +69,22 @@ def hot_customers(
     orders: DataFrame,
     hot_customer_rows: int = HOT_CUSTOMER_ROWS,
     max_hot_customers: int = MAX_HOT_CUSTOMERS,
+    sample_fraction: float = HOT_SAMPLE_FRACTION,
 ) -> DataFrame:
-    """The customers with the most orders above the threshold, at most ``max_hot_customers``."""
-    counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    """Customers whose order count looks above ``hot_customer_rows``, at most ``max_hot_customers``.
+
+    Counts come from a seeded sample of the order ids, which finds the heavy
+    keys at a fraction of a full count. The list only chooses how orders are
+    spread over tasks; both paths number orders identically, so a customer
+    missed or added by the sample changes no result.
+    """
+    sampled = orders.select("customer_id")
+    if sample_fraction < 1.0:
+        sampled = sampled.sample(fraction=sample_fraction, seed=HOT_SAMPLE_SEED)
+    counts = sampled.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        counts.where(F.col("_n") > hot_customer_rows)
+        counts.where(F.col("_n") >= F.lit(hot_customer_rows * sample_fraction))
+        .where(F.col("customer_id").isNotNull())
         .orderBy(F.col("_n").desc(), F.col("customer_id"))
         .limit(max_hot_customers)
         .select("customer_id", F.lit(True).alias("_hot"))
@@ -90,58 +106,62 @@ def sequenced_orders(
     hot_customer_rows: int = HOT_CUSTOMER_ROWS,
     max_hot_customers: int = MAX_HOT_CUSTOMERS,
     hot_chunk_seconds: int = HOT_CHUNK_SECONDS,
+    hot_sample_fraction: float = HOT_SAMPLE_FRACTION,
+    hot_candidates: DataFrame | None = None,
 ) -> DataFrame:
-    """All staged order columns plus cohort columns, sequence and day gap."""
+    """All staged order columns plus cohort columns, sequence and day gap.
+
+    The hot list (at most ``max_hot_customers`` ids) is collected first; when
+    it is empty the plan is a single window per customer. ``hot_candidates``
+    (any frame with ``customer_id``, such as the raw orders) is sampled to
+    find it, which avoids staging the orders twice; it defaults to ``orders``.
+    """
     cohort_cols = cohorts.select("customer_id", *_COHORT_COLS)
-    hot = F.broadcast(hot_customers(orders, hot_customer_rows, max_hot_customers))
-    tagged = orders.join(hot, "customer_id", "left")
+    source = hot_candidates if hot_candidates is not None else orders
+    hot_ids = [
+        r[0] for r in hot_customers(source, hot_customer_rows, max_hot_customers, hot_sample_fraction).collect()
+    ]
+    is_hot = F.col("customer_id").isin(hot_ids) if hot_ids else F.lit(False)
 
     # Ordinary customers: one window per customer after the shuffled join.
-    cold = tagged.where(F.col("_hot").isNull()).drop("_hot").join(cohort_cols, "customer_id", "inner")
+    cold = orders.where(~is_hot).join(cohort_cols, "customer_id", "inner")
     w = Window.partitionBy("customer_id").orderBy("order_timestamp", "order_id")
     cold = _with_sequence(cold, w)
+    if hot_ids:
+        both = cold.unionByName(_hot_sequence(orders.where(is_hot), cohort_cols.where(is_hot), hot_chunk_seconds, cold.columns))
+    else:
+        both = cold
+    return both.withColumn(
+        "cohort_month_index", months_since("order_month", "cohort_month").cast("int")
+    ).withColumn(
+        "days_since_prior_order",
+        F.coalesce(whole_days_between("_prev_ts", "order_timestamp"), F.lit(0)).cast("bigint"),
+    ).drop("_prev_ts")
+
 
-    # Hot customers: chunked windows, then offsets from a per-chunk summary.
-    hot_cohorts = F.broadcast(cohort_cols.join(hot, "customer_id", "left_semi"))
-    hot_rows = (
-        tagged.where(F.col("_hot"))
-        .drop("_hot")
-        .join(hot_cohorts, "customer_id", "inner")
-        .withColumn(
-            "_chunk",
-            F.floor(epoch_micros("order_timestamp") / F.lit(hot_chunk_seconds * 1_000_000)),
-        )
+def _hot_sequence(orders: DataFrame, cohorts: DataFrame, chunk_seconds: int, columns: list[str]) -> DataFrame:
+    """Sequence hot customers' orders in time chunks, offset by the chunks before them."""
+    rows = orders.join(F.broadcast(cohorts), "customer_id", "inner").withColumn(
+        "_chunk", F.floor(epoch_micros("order_timestamp") / F.lit(chunk_seconds * 1_000_000))
     )
     wc = Window.partitionBy("customer_id", "_chunk").orderBy("order_timestamp", "order_id")
-    hot_rows = _with_sequence(hot_rows, wc)
-    chunks = hot_rows.groupBy("customer_id", "_chunk").agg(
+    rows = _with_sequence(rows, wc)
+    chunks = rows.groupBy("customer_id", "_chunk").agg(
         F.count(F.lit(1)).alias("_chunk_n"), F.max("order_timestamp").alias("_chunk_last")
     )
     wk = Window.partitionBy("customer_id").orderBy("_chunk")
     chunks = chunks.select(
         "customer_id",
         "_chunk",
-        F.coalesce(
-            F.sum("_chunk_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        F.coalesce(F.sum("_chunk_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_chunk_last").over(wk).alias("_before"),
     )
-    hot_rows = hot_rows.join(chunks, ["customer_id", "_chunk"], "inner").select(
-        *[c for c in cold.columns if c not in ("customer_order_sequence", "_prev_ts")],
+    return rows.join(chunks, ["customer_id", "_chunk"], "inner").select(
+        *[c for c in columns if c not in ("customer_order_sequence", "_prev_ts")],
         (F.col("customer_order_sequence") + F.col("_offset")).cast("bigint").alias("customer_order_sequence"),
-        F.when(F.col("customer_order_sequence") == 1, F.col("_before"))
-        .otherwise(F.col("_prev_ts"))
-        .alias("_prev_ts"),
+        F.when(F.col("customer_order_sequence") == 1, F.col("_before")).otherwise(F.col("_prev_ts")).alias("_prev_ts"),
     )
 
-    both = cold.unionByName(hot_rows)
-    return both.withColumn(
-        "cohort_month_index", months_since("order_month", "cohort_month").cast("int")
-    ).withColumn(
-        "days_since_prior_order",
-        F.coalesce(whole_days_between("_prev_ts", "order_timestamp"), F.lit(0)).cast("bigint"),
-    ).drop("_prev_ts")
-
 
 def sequence_orders(orders: DataFrame, cohorts: DataFrame, **split) -> DataFrame:
     """Order number per customer, months since cohort and whole days since the prior order.

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import with_parameter_rows
 from ..functions.numeric import exact_quotient, round_half_even_exact
 from .payback import null_safe_join, status_rule
 
@@ -208,8 +208,8 @@ def dcf_scenarios(
 ) -> DataFrame:
     """Channel LTV summary under every (cost of capital, margin multiplier) scenario.
 
-    The scenario grid and the parameter table are both small dimensions; the
-    grid is their product by definition, built with a broadcast cross join.
+    The scenario table is a small, size-checked parameter grid that every
+    curve row expands into.
     """
     curves = weibull_curves(params, by, horizon, rate, shape, rounded=False)
     rows = null_safe_join(
@@ -217,9 +217,7 @@ def dcf_scenarios(
         params.select(*by, "m0", "aov_margin", "cac"),
         list(by),
     )
-    grid = rows.crossJoin(
-        broadcast_if_small(scenarios.select("param_id", "wacc_hurdle_rate", "margin_multiplier"))
-    )
+    grid = with_parameter_rows(rows, scenarios.select("param_id", "wacc_hurdle_rate", "margin_multiplier"))
     flows = cash_flows(
         grid, ["param_id", *by], F.col("wacc_hurdle_rate"), F.col("margin_multiplier")
     )
@@ -414,7 +412,7 @@ def budget_response(
     rows = base.join(spent, list(by), "left").withColumn(
         "base_spend", F.coalesce(F.col("_spend"), F.lit(0)).cast("double")
     )
-    grid = rows.crossJoin(broadcast_if_small(multipliers.select("scenario_id", "spend_multiplier")))
+    grid = with_parameter_rows(rows, multipliers.select("scenario_id", "spend_multiplier"))
     new = F.col("base_spend") * F.col("spend_multiplier")
     grid = grid.withColumn("new_spend", new)
     has_base = F.col("base_spend") != 0

@@ -1,13 +1,12 @@
 """Staging: typed, de-duplicated rows from the raw landings.
 
-Each function is a pure ``DataFrame -> DataFrame`` step. De-duplication is a
-``groupBy`` on the business key with ``max``/``min`` of a struct, so that
-partial aggregation collapses repeats map-side before the shuffle.
+Each function is a pure ``DataFrame -> DataFrame`` step. De-duplication keeps
+the first row per business key of a ``row_number`` window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import to_money, trim_unicode
@@ -29,6 +28,8 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
     Rows without an id are dropped. When an id arrives several times the
     earliest signup wins (a NULL signup counts as latest), then the smallest
     normalized channel (NULL last), then the smallest country (NULL last).
+    The pick is a ``row_number`` window: one shuffle by id and one sort,
+    where a struct minimum would need sort-based aggregation on both sides.
     """
     c = raw_customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
@@ -36,40 +37,34 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
         normalize_channel("acquisition_channel_id").alias("acquisition_channel_id"),
         normalize_country("country_code").alias("country_code"),
     )
-    # min() of a struct compares field by field; the NULL flags put NULLs last.
-    pick = F.min(
-        F.struct(
-            F.col("signup_timestamp").isNull().alias("ts_null"),
-            F.col("signup_timestamp").alias("signup_timestamp"),
-            F.col("acquisition_channel_id").isNull().alias("ch_null"),
-            F.col("acquisition_channel_id").alias("acquisition_channel_id"),
-            F.col("country_code").isNull().alias("cc_null"),
-            F.col("country_code").alias("country_code"),
-        )
-    ).alias("best")
-    best = c.groupBy("customer_id").agg(pick)
+    w = Window.partitionBy("customer_id").orderBy(
+        F.col("signup_timestamp").asc_nulls_last(),
+        F.col("acquisition_channel_id").asc_nulls_last(),
+        F.col("country_code").asc_nulls_last(),
+    )
+    best = c.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     return best.select(
         "customer_id",
-        F.col("best.signup_timestamp").alias("signup_timestamp"),
-        month_start("best.signup_timestamp").alias("signup_month"),
-        F.col("best.acquisition_channel_id").alias("acquisition_channel_id"),
-        F.col("best.country_code").alias("country_code"),
+        "signup_timestamp",
+        month_start("signup_timestamp").alias("signup_month"),
+        "acquisition_channel_id",
+        "country_code",
     )
 
 
 def latest_landing(raw_orders: DataFrame) -> DataFrame:
     """The latest landing of every non-NULL order id, all raw columns kept.
 
-    Rows with equal ``order_id`` and ``ingested_at`` are copies, so the
-    struct maximum is deterministic.
+    Rows with equal ``order_id`` and ``ingested_at`` are copies, so keeping
+    the first row of each id by descending ``ingested_at`` is deterministic.
     """
-    cols = [c for c in raw_orders.columns if c not in ("order_id", "ingested_at")]
+    w = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
     latest = (
         raw_orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.max(F.struct("ingested_at", *cols)).alias("v"))
+        .withColumn("_rank", F.row_number().over(w))
+        .where(F.col("_rank") == 1)
     )
-    return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in cols], "v.ingested_at")
+    return latest.drop("_rank")
 
 
 def type_orders(latest: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ class CohortMarts:
         self.orders = st.stage_orders(raw_orders)
         self.spend = st.stage_channel_spend(raw_spend)
         self.cohorts = co.assign_cohorts(self.customers, self.orders)
+        split = {"hot_candidates": raw_orders, **split}
         self.fact = durable(co.order_fact(self.orders, self.cohorts, **split))
         self.cac = co.channel_cac(self.cohorts, self.spend)
         self.payback = pb.cohort_payback(self.cohorts, self.fact, self.cac)

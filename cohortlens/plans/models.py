@@ -83,7 +83,8 @@ class Models:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return co.order_fact(self.stg_orders, self.cohorts, **self.split)
+        split = {"hot_candidates": self.raw_orders, **self.split}
+        return co.order_fact(self.stg_orders, self.cohorts, **split)
 
     @cached_property
     def cac(self) -> DataFrame:

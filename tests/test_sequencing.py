@@ -20,7 +20,9 @@ def _rows(df):
 
 def test_hot_path_equals_plain_window_on_odd_tables(spark, odd):
     plain = Models(spark, odd).fact
-    split = Models(spark, odd, hot_customer_rows=3, max_hot_customers=50, hot_chunk_seconds=86_400 * 10).fact
+    split = Models(
+        spark, odd, hot_customer_rows=3, max_hot_customers=50, hot_chunk_seconds=86_400 * 10, hot_sample_fraction=1.0
+    ).fact
     assert _rows(plain) == _rows(split)
 
 
@@ -37,13 +39,21 @@ def test_hot_path_with_ties_across_chunk_edges(spark):
     staged = st.stage_orders(spark.createDataFrame(orders, RAW_ORDERS))
     cohorts = co.assign_cohorts(st.stage_customers(spark.createDataFrame(customers, RAW_CUSTOMERS)), staged)
     plain = co.order_fact(staged, cohorts)
-    split = co.order_fact(staged, cohorts, hot_customer_rows=2, max_hot_customers=1, hot_chunk_seconds=3_600)
+    split = co.order_fact(
+        staged, cohorts, hot_customer_rows=2, max_hot_customers=1, hot_chunk_seconds=3_600, hot_sample_fraction=1.0
+    )
     assert _rows(plain) == _rows(split)
     seq = [r["customer_order_sequence"] for r in split.where(F.col("customer_id") == "HOT").orderBy("order_id").collect()]
     assert seq == list(range(1, 13))
 
 
+def test_sampled_detection_finds_the_guest_account(spark, small):
+    orders = Models(spark, small).stg_orders
+    hot = [r[0] for r in co.hot_customers(orders, hot_customer_rows=1_000, max_hot_customers=5).collect()]
+    assert hot == ["CUST_GUEST"]
+
+
 def test_hot_customer_list_is_bounded(spark, small):
     orders = Models(spark, small).stg_orders
-    hot = co.hot_customers(orders, hot_customer_rows=1, max_hot_customers=7)
+    hot = co.hot_customers(orders, hot_customer_rows=1, max_hot_customers=7, sample_fraction=1.0)
     assert hot.count() == 7
