@@ -23,9 +23,15 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """``df`` materialized once for repeated use, cutting its lineage when possible."""
+    """``df`` materialized once for repeated use, cutting its lineage when possible.
+
+    With a checkpoint folder the rows are written there (surviving executor
+    loss) and the checkpointed copy is also kept in memory and on local disk,
+    so repeated reads skip deserializing the checkpoint files; a lost cached
+    block is read back from the checkpoint, not recomputed from the inputs.
+    """
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
