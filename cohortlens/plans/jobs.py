@@ -37,9 +37,9 @@ class CohortMarts:
 
     def __init__(self, raw_customers: DataFrame, raw_orders: DataFrame, raw_spend: DataFrame, **split):
         self.customers = st.stage_customers(raw_customers)
-        self.orders = st.stage_orders(raw_orders)
+        self.orders = durable(st.stage_orders(raw_orders))
         self.spend = st.stage_channel_spend(raw_spend)
-        self.cohorts = co.assign_cohorts(self.customers, self.orders)
+        self.cohorts = durable(co.assign_cohorts(self.customers, self.orders))
         split = {"hot_candidates": raw_orders, **split}
         self.fact = durable(co.order_fact(self.orders, self.cohorts, **split))
         self.cac = co.channel_cac(self.cohorts, self.spend)

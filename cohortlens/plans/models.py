@@ -2,8 +2,13 @@
 
 ``Models`` reads the raw tables of a folder with their declared schemas and
 exposes every staged, intermediate and mart model as a lazily built
-DataFrame. Each model is built once per ``Models`` object, so queries that
-share a model share the same logical plan and Spark can reuse its exchanges.
+DataFrame. The three layers that several branches of a plan read (staged
+orders, cohorts and the order fact) are materialized once when first asked
+for: otherwise each branch, pruned to its own columns, would stage and
+shuffle the orders again, because pruned plans no longer match for exchange
+reuse. Materializing writes a reliable checkpoint in the session's shared
+checkpoint folder (kept cached as well), which also keeps the fact's
+partitioning by customer for the per-customer aggregates that follow.
 """
 
 from __future__ import annotations
@@ -17,20 +22,38 @@ from ..operators import lifetime as lt
 from ..operators import payback as pb
 from ..operators import staging as st
 from ..sources.readers import read_table
+from .workspace import shared
+
+
+# Raw order rows above which the shared layers are written once.
+MATERIALIZE_ABOVE_ROWS = 20_000_000
 
 
 class Models:
     """Lazily built models over the tables in ``folder``.
 
     ``split`` passes the hot-customer settings to order sequencing
-    (``hot_customer_rows``, ``max_hot_customers``, ``hot_chunk_seconds``).
+    (``hot_customer_rows``, ``max_hot_customers``, ``hot_chunk_seconds``,
+    ``hot_sample_fraction``). ``materialize_above_rows`` = 0 always writes
+    the shared layers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **split):
+    def __init__(self, spark: SparkSession, folder: str, materialize_above_rows: int = MATERIALIZE_ABOVE_ROWS, **split):
         self.spark = spark
         self.folder = folder
+        self.materialize_above_rows = materialize_above_rows
         self.split = split
 
+    @cached_property
+    def materialize(self) -> bool:
+        """Whether the shared layers are written once (decided by the raw order count)."""
+        if self.materialize_above_rows <= 0:
+            return True
+        return self.raw_orders.limit(self.materialize_above_rows + 1).count() > self.materialize_above_rows
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return shared(df, name) if self.materialize else df
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
@@ -70,7 +93,7 @@ class Models:
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return st.stage_orders(self.raw_orders)
+        return self._shared(st.stage_orders(self.raw_orders), "staged-orders")
 
     @cached_property
     def stg_channel_spend(self) -> DataFrame:
@@ -79,12 +102,12 @@ class Models:
     # intermediate
     @cached_property
     def cohorts(self) -> DataFrame:
-        return co.assign_cohorts(self.stg_customers, self.stg_orders)
+        return self._shared(co.assign_cohorts(self.stg_customers, self.stg_orders), "cohorts")
 
     @cached_property
     def fact(self) -> DataFrame:
         split = {"hot_candidates": self.raw_orders, **self.split}
-        return co.order_fact(self.stg_orders, self.cohorts, **split)
+        return self._shared(co.order_fact(self.stg_orders, self.cohorts, **split), "order-fact")
 
     @cached_property
     def cac(self) -> DataFrame:

@@ -41,3 +41,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output path")
     return os.path.join(base, "cohortlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def shared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a Parquet table under the shared checkpoint folder.
+
+    Several branches of a plan read the staged orders, cohorts and fact, each
+    pruned to its own columns, and pruned plans do not match for exchange
+    reuse, so without this every branch would stage and reshuffle the orders
+    again. Reading the written table back gives each branch a pruned columnar
+    scan instead, and the table survives the loss of an executor. Without a
+    checkpoint folder the frame is returned as it is.
+    """
+    spark = df.sparkSession
+    if not checkpoint_folder(spark):
+        return df
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -57,3 +57,12 @@ def test_hot_customer_list_is_bounded(spark, small):
     orders = Models(spark, small).stg_orders
     hot = co.hot_customers(orders, hot_customer_rows=1, max_hot_customers=7, sample_fraction=1.0)
     assert hot.count() == 7
+
+
+def test_written_layers_give_the_same_marts(spark, odd):
+    lazy = Models(spark, odd)
+    written = Models(spark, odd, materialize_above_rows=0)
+    assert written.materialize and not lazy.materialize
+    for name in ("payback", "survival", "fact"):
+        a, b = getattr(lazy, name), getattr(written, name)
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.select(*a.columns).collect()), key=repr)
