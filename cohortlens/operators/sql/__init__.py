@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""SQL statements (DuckDB dialect) stating what each query returns.
 
 Each ``NAME.sql`` holds one SELECT over the raw tables and over other
-queries, listed on its first line as ``-- uses: a, b``. ``reference_sql``
+queries, listed on its first line as ``-- uses: a, b``. ``sql_statement``
 assembles a query with everything it uses as common table expressions, so the
 result runs on its own over views named after the raw tables. The test suite
 compares every Spark query with its statement here.
@@ -46,7 +46,7 @@ def available() -> list[str]:
     )
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The self-contained statement of query ``name``."""
     order: list[str] = []
     _order(name, order)

@@ -56,5 +56,5 @@ def test_trim_strips_unicode_space(spark):
     assert [r[0] for r in df.select(trim_unicode("s")).collect()] == ["meta_ads", "direct", "", None]
 
 
-def test_half_up_reference_helper():
+def test_half_up_helper():
     assert _half_up(115, 200, 2) == float(Decimal("0.575").quantize(Decimal("0.01"), ROUND_HALF_UP))
