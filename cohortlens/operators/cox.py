@@ -246,6 +246,9 @@ def fit_cox(
         if not np.all(np.isfinite(info)) or np.linalg.cond(info) > 1e12:
             raise CoxFitError("singular information matrix")
         step = np.linalg.solve(info, grad)
+        # Newton decrement: the likelihood gain a full step would bring.
+        if float(grad @ step) / 2 <= tol * tol:
+            break
         scale = 1.0
         while True:
             trial = beta + scale * step

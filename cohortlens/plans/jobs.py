@@ -106,11 +106,11 @@ MODEL_VIEWS = (
 )
 
 
-def register_model_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the eight models as temporary views; one row per view with its row count."""
-    customers = st.stage_customers(read_table(spark, folder, "raw_customers"))
-    orders = st.stage_orders(read_table(spark, folder, "raw_orders"))
-    spend = st.stage_channel_spend(read_table(spark, folder, "raw_channel_spend"))
+def register_views(raw_customers: DataFrame, raw_orders: DataFrame, raw_spend: DataFrame) -> dict[str, DataFrame]:
+    """Register the eight models of the given raw inputs as temporary views, by name."""
+    customers = st.stage_customers(raw_customers)
+    orders = st.stage_orders(raw_orders)
+    spend = st.stage_channel_spend(raw_spend)
     cohorts = co.assign_cohorts(customers, orders)
     fact = co.order_fact(orders, cohorts)
     cac = co.channel_cac(cohorts, spend)
@@ -131,6 +131,12 @@ def register_model_views(spark: SparkSession, folder: str) -> DataFrame:
     )
     for name, df in models.items():
         df.createOrReplaceTempView(name)
+    return models
+
+
+def register_model_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the eight models as temporary views; one row per view with its row count."""
+    register_views(*read_raw_inputs(spark, folder))
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         for name in MODEL_VIEWS
