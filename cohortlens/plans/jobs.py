@@ -174,25 +174,66 @@ def upsert_fact(
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``new_rows`` into a fact built from the landings in ``latest``.
 
-    Returns the merged landing state and the new fact. Only customers that
-    own a changed order (before or after the change) are re-sequenced; the
-    rest of the fact is kept as it is. Merging the same rows again finds the
-    same latest landings and changes nothing.
+    Returns the merged landing state and the new fact. Customers that own no
+    changed order keep their fact rows. For a customer whose changed orders
+    (old and new versions) all come after their first order, the cohort
+    cannot move: rows before the earliest change are kept, and only the later
+    orders are renumbered, offset by the kept count and gapped from the last
+    kept order. Other touched customers are re-sequenced whole. Merging the
+    same rows again finds the same latest landings and changes nothing.
     """
     merged = merge_landings(latest, new_rows)
     changed_ids = new_rows.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    versions = merged.join(changed_ids, "order_id", "left_semi").select("customer_id", "order_timestamp").unionByName(
+        latest.join(changed_ids, "order_id", "left_semi").select("customer_id", "order_timestamp")
+    )
     touched = (
-        merged.join(changed_ids, "order_id", "left_semi")
-        .select("customer_id")
-        .unionByName(latest.join(changed_ids, "order_id", "left_semi").select("customer_id"))
-        .where(F.col("customer_id").isNotNull())
-        .distinct()
+        versions.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("order_timestamp").alias("_from"))
+    )
+    firsts = fact.where(F.col("customer_order_sequence") == 1).select(
+        "customer_id", F.col("order_timestamp").alias("_first")
+    )
+    plan = touched.join(firsts, "customer_id", "left")
+    suffix = plan.where(F.col("_from") > F.col("_first")).select("customer_id", "_from")
+    whole = plan.where(~F.coalesce(F.col("_from") > F.col("_first"), F.lit(False))).select("customer_id")
+
+    orders = st.type_orders(merged.join(whole, "customer_id", "left_semi"))
+    cohorts = co.assign_cohorts(customers.join(whole, "customer_id", "left_semi"), orders)
+    rebuilt = co.order_fact(orders, cohorts).select(*co.FACT_COLUMNS)
+
+    prefix = fact.join(suffix, "customer_id").where(F.col("order_timestamp") < F.col("_from"))
+    prefix_stats = prefix.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_offset"),
+        F.max("order_timestamp").alias("_before"),
+        F.max("cohort_month").alias("cohort_month"),
+        F.max("acquisition_channel_id").alias("acquisition_channel_id"),
+        F.max("is_paid_acquisition").alias("is_paid_acquisition"),
+    )
+    later = st.type_orders(
+        merged.join(suffix, "customer_id").where(F.col("order_timestamp") >= F.col("_from")).drop("_from")
     )
-    orders = st.type_orders(merged.join(touched, "customer_id", "left_semi"))
-    cohorts = co.assign_cohorts(customers.join(touched, "customer_id", "left_semi"), orders)
-    refreshed = co.order_fact(orders, cohorts)
+    renumbered = co.order_fact(later, prefix_stats).join(
+        prefix_stats.select("customer_id", "_offset", "_before"), "customer_id"
+    )
+    first_later = F.col("customer_order_sequence") == 1
+    renumbered = renumbered.withColumn(
+        "days_since_prior_order",
+        F.when(first_later, co.whole_days_between("_before", "order_timestamp")).otherwise(
+            F.col("days_since_prior_order")
+        ).cast("bigint"),
+    ).withColumn(
+        "customer_order_sequence", (F.col("customer_order_sequence") + F.col("_offset")).cast("bigint")
+    )
+
     kept = fact.join(touched, "customer_id", "left_anti").select(*co.FACT_COLUMNS)
-    return merged, kept.unionByName(refreshed.select(*co.FACT_COLUMNS))
+    out = (
+        kept.unionByName(prefix.select(*co.FACT_COLUMNS))
+        .unionByName(renumbered.select(*co.FACT_COLUMNS))
+        .unionByName(rebuilt)
+    )
+    return merged, out
 
 
 def incremental_fact_upsert(
