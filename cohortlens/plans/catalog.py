@@ -280,8 +280,7 @@ def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_invalid_orders(spark: SparkSession, folder: str) -> DataFrame:
-    m = models(spark, folder)
-    return qa.quarantine_invalid_orders(m.raw_orders, m.raw_customers)
+    return jobs.quarantine_orders(spark, folder, scratch_path(spark, "quarantine"))
 
 
 # jobs: outputs go to a new folder under the session's shared checkpoint folder

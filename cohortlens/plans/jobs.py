@@ -266,3 +266,23 @@ def incremental_fact_upsert(
     merged.write.mode("overwrite").parquet(os.path.join(work, "landings-1"))
     fact1.write.mode("overwrite").parquet(os.path.join(work, "fact-1"))
     return spark.read.parquet(os.path.join(work, "fact-1")).select(*co.FACT_COLUMNS)
+
+
+ACCEPTED_ORDERS = "clean_orders"
+QUARANTINED_ORDERS = "quarantined_orders"
+
+
+def quarantine_orders(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Split distinct raw order rows into a clean table and a quarantine table.
+
+    Each distinct raw row is classified once and lands in exactly one of the
+    two Parquet tables under ``output``; the quarantine table keeps the first
+    rule each row breaks. Returns the quarantined rows as written.
+    """
+    raw_customers, raw_orders, _ = read_raw_inputs(spark, folder)
+    classified = durable(qa.classify_raw_orders(raw_orders, raw_customers))
+    accepted = classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    rejected = classified.where(F.col("reject_reason").isNotNull())
+    accepted.write.mode("overwrite").parquet(os.path.join(output, ACCEPTED_ORDERS))
+    rejected.write.mode("overwrite").parquet(os.path.join(output, QUARANTINED_ORDERS))
+    return spark.read.schema(rejected.schema).parquet(os.path.join(output, QUARANTINED_ORDERS))

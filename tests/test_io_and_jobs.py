@@ -101,3 +101,17 @@ def test_views_are_registered(spark, tiny):
     counts = {r[0]: r[1] for r in jobs.register_model_views(spark, tiny).collect()}
     assert counts["mart_cohort_retention_payback"] == spark.table("mart_cohort_retention_payback").count()
     assert set(counts) == set(jobs.MODEL_VIEWS)
+
+
+def test_quarantine_puts_every_distinct_row_in_exactly_one_table(spark, scratch, odd):
+    out = os.path.join(scratch, "quarantine")
+    rejected = jobs.quarantine_orders(spark, odd, out)
+    accepted = spark.read.parquet(os.path.join(out, jobs.ACCEPTED_ORDERS))
+    raw = read_raw_orders(spark, os.path.join(odd, "raw_orders.parquet")).distinct()
+    both = accepted.unionByName(rejected.drop("reject_reason"))
+    assert both.count() == raw.count()
+    assert _same(both, raw)
+    assert rejected.where(F.col("reject_reason").isNull()).count() == 0
+    reasons = {r[0] for r in rejected.select("reject_reason").distinct().collect()}
+    assert reasons <= set(qa.REJECT_REASONS)
+    assert "superseded" in reasons and "bad_gross" in reasons
