@@ -1,0 +1 @@
+"""Column helpers and small reusable plan pieces."""

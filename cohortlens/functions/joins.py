@@ -1,8 +1,10 @@
-"""Broadcasting behind a size check.
+"""Small tables joined behind a size check.
 
 A dimension is broadcast only after counting that it holds at most
 ``max_rows`` rows; a larger table is returned unchanged, so the join falls
-back to a shuffled join chosen by the optimizer.
+back to a shuffled join chosen by the optimizer. A parameter grid (scenario
+rows, spend multipliers) is expanded into every row of a frame as a literal
+array after the same check, without a join.
 """
 
 from __future__ import annotations

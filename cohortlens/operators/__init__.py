@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: staging, cohorts, marts, estimators, projection and checks."""

@@ -30,7 +30,7 @@ PAID_CHANNELS = ("meta_ads", "google_ads")
 
 # Customers with more orders than this are sequenced in time chunks.
 HOT_CUSTOMER_ROWS = 100_000
-# Upper bound on the broadcast list of hot customers; any further heavy
+# Upper bound on the collected list of hot customers; any further heavy
 # customers take the ordinary path, which is exact but less balanced.
 MAX_HOT_CUSTOMERS = 1_000
 # Width of a sequencing chunk for hot customers, in seconds.

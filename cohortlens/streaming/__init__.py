@@ -1,0 +1 @@
+"""Structured Streaming maintenance of staged orders and derived tables."""
