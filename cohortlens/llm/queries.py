@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import exact_dedup, language_id, mixing, quality, sharding, simhash_dedup, url_filter
+from cohortlens.llm import exact_dedup, language_id, mixing, pieces, quality, sharding, simhash_dedup, url_filter
 
 # Documents with a lower score are of poor quality.
 GOOD_QUALITY = 0.3
@@ -79,3 +79,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, _table(spark, folder, "labels"), _remainder(5) != 0)
     scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), quality.quality_score(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text they decode to."""
+    model = pieces.PieceModel(pieces.default_model())
+    encoded = pieces.encode(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    decoded = pieces.decode(spark, F.col("token_ids"), F.col("chunk"), model)
+    return encoded.select("doc_id", "chunk", F.size("token_ids").alias("n_tokens"), "token_ids", decoded.alias("decoded"))
