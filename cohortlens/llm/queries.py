@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import exact_dedup, language_id, language_model, mixing, pieces, quality, sharding, simhash_dedup, url_filter
+from cohortlens.llm import exact_dedup, language_id, language_model, mixing, neighbours, pieces, quality, sharding, simhash_dedup, url_filter
 
 # Documents with a lower score are of poor quality.
 GOOD_QUALITY = 0.3
@@ -93,3 +93,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability under a model of six sevenths of the documents."""
     found = language_model.text_scores(_table(spark, folder, "documents"), _remainder(7) != 2)
     return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
