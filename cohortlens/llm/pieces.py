@@ -29,6 +29,7 @@ from cohortlens.llm.tables import stored
 SPACE = "▁"
 CHUNK = 16_384
 MEMORY = 400_000
+NEVER = float("-inf")
 
 PARTS = pa.schema([("key", pa.int64()), ("chunk", pa.int32()), ("part", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 CELL = pa.struct([("a", pa.int32()), ("from", pa.string()), ("b", pa.int32()), ("to", pa.string()), ("worth", pa.float64())])
@@ -51,6 +52,7 @@ class PieceModel:
         self.ids = {model.id_to_piece(i): i for i in usable}
         self.scores = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
+        self.spelled = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.bytes = [b""] * len(ids)
         for piece, i in self.ids.items():
             self.bytes[i] = piece.replace(SPACE, " ").encode()
@@ -59,6 +61,10 @@ class PieceModel:
         if len(self.byte_ids) < 256 or any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the model must have byte fallback and spaces only at the start of pieces")
         self.longest = max(map(len, self.ids))
+        lengths: dict[str, set[int]] = {}
+        for piece in self.ids:
+            lengths.setdefault(piece[:2], {1}).add(len(piece))
+        self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
         alone = "".join(re.escape(c) for c in map(chr, range(32)) if not any(c in p for p in self.ids if len(p) > 1))
         # Runs that no piece crosses the ends of.
         self.run = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -77,40 +83,54 @@ class PieceModel:
 
     def merge(self, text: str) -> list[str]:
         """Byte-pair merging of a short text: the best pair first, the leftmost of equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        parts, worth = list(text), self.scores.get
+        scores = [worth(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > NEVER:
             i = scores.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = worth(parts[i - 1] + parts[i], NEVER)
+            if i < len(scores):
+                scores[i] = worth(parts[i] + parts[i + 1], NEVER)
         return parts
 
     def forward(self, text: str, at: int, piece: str, end: int) -> dict[int, str]:
         """The piece that ends at each place up to ``end``, on the path that has ``piece`` before ``at``."""
-        last = {at: piece}
+        last, ids, allowed = {at: piece}, self.ids, self.allowed
         for stop in range(at + 1, end + 1):
             for start in range(max(at, stop - self.longest), stop):
-                if start in last:
-                    found = text[start:stop]
-                    if (found in self.ids or stop - start == 1) and (not last[start] or self.allowed(last[start], found)):
-                        last[stop] = found
-                        break
+                found = text[start:stop]
+                if (found in ids or stop - start == 1) and start in last and (not last[start] or allowed(last[start], found)):
+                    last[stop] = found
+                    break
         return last
 
     def spell(self, pieces: list[str]) -> bytes:
         """The ids of pieces as 32-bit numbers; an unknown character becomes its bytes."""
-        ids = [i for p in pieces for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()])]
-        return np.array(ids, np.int32).tobytes()
+        return b"".join([self.spelled.get(p) or b"".join(self.byte_ids[b].to_bytes(4, "little") for b in p.encode()) for p in pieces])
 
     def trace(self, text: str, at: int, piece: str, end: int) -> bytes:
-        """The ids between two places, the first of which follows ``piece``."""
-        last, found, stop = self.forward(text, at, piece, end), [], end
-        while stop > at:
-            found.append(last[stop])
-            stop -= len(last[stop])
-        return self.spell(found[::-1])
+        """The ids of the path from ``at``, where ``piece`` ends, to ``end``.
+
+        Long pieces are tried first. Only one path leads to any place, so a
+        place that has led nowhere is not tried again.
+        """
+        parts, dead, ids, allowed, lengths = [piece], set(), self.ids, self.allowed, self.lengths
+        tries = [iter(lengths.get(text[at : at + 2], (1,)))]
+        while at < end:
+            for n in tries[-1]:
+                found, stop = text[at : at + n], at + n
+                if (n == 1 or found in ids) and stop <= end and stop not in dead and (not parts[-1] or allowed(parts[-1], found)):
+                    parts.append(found)
+                    tries.append(iter(lengths.get(text[stop : stop + 2], (1,))))
+                    at = stop
+                    break
+            else:
+                dead.add(at)
+                tries.pop()
+                at -= len(parts.pop())
+        return self.spell(parts[1:])
 
     def free(self, text: str, i: int) -> bool:
         """Whether pieces cannot cross ``i``."""
@@ -185,7 +205,7 @@ def combine(a: Matrix, b: Matrix) -> Matrix:
         row = product[start] = {}
         for state, worth in middle.items():
             for end, more in b.get(state, {}).items():
-                row[end] = max(row.get(end, -np.inf), worth + more)
+                row[end] = max(row.get(end, NEVER), worth + more)
     return product
 
 
