@@ -48,16 +48,6 @@ def to_money(c: str | Column) -> Column:
     return col_of(c).cast(MONEY)
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Round a decimal column half away from zero (Spark's ``round``)."""
-    return F.round(col_of(c), places)
-
-
-def as_decimal(c: str | Column) -> Column:
-    """Integers and 2-place doubles as exact decimals for division."""
-    return col_of(c).cast("decimal(38,10)")
-
-
 # Operands of exact quotients are cast to this type: 18 integer digits hold
 # any count or amount here, and Spark then keeps 18 decimal places in the
 # quotient, so rounding it to 2 or 4 places cannot land on the wrong side.

@@ -26,9 +26,16 @@ def months_since(later: str | Column, earlier: str | Column) -> Column:
     return (F.year(a) - F.year(b)) * 12 + (F.month(a) - F.month(b))
 
 
+def _elapsed(earlier: str | Column, later: str | Column) -> Column:
+    """The interval between two zone-less timestamps, which no session time zone or clock change affects."""
+    return col_of(later).cast("timestamp_ntz") - col_of(earlier).cast("timestamp_ntz")
+
+
 def micros_between(earlier: str | Column, later: str | Column) -> Column:
-    """Exact microseconds from ``earlier`` to ``later`` as a bigint, zone-independent."""
-    return F.timestamp_diff("MICROSECOND", col_of(earlier), col_of(later)).cast("bigint")
+    """Exact microseconds from ``earlier`` to ``later`` as a bigint."""
+    part = lambda unit: F.extract(F.lit(unit), _elapsed(earlier, later))
+    minutes = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
 
 
 def epoch_micros(ts: str | Column) -> Column:
@@ -38,4 +45,4 @@ def epoch_micros(ts: str | Column) -> Column:
 
 def whole_days_between(earlier: str | Column, later: str | Column) -> Column:
     """Whole 24-hour periods from ``earlier`` to ``later``, truncated toward zero."""
-    return F.timestamp_diff("DAY", col_of(earlier), col_of(later)).cast("bigint")
+    return F.extract(F.lit("DAY"), _elapsed(earlier, later)).cast("bigint")

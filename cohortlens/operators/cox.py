@@ -303,7 +303,7 @@ def model_rows(
 ) -> DataFrame:
     """The modelled customers with only the columns the fit reads, materialized once."""
     rows = cox_rows(survival, channels, numeric, categorical)
-    return durable(rows.select("customer_id", categorical, duration, event, *numeric))
+    return durable(rows.select("customer_id", categorical, duration, event, *numeric), cached=True)
 
 
 def cox_ph(

@@ -215,7 +215,7 @@ def input_quality_report(
     )
     month = F.col("spend_month")
     spend = per_key.agg(
-        F.sum("_n").alias("_r"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_r"),
         F.coalesce(F.sum(F.when(month.isNull(), F.col("_n"))), F.lit(0)).alias("_b"),
         F.count_if(month.isNotNull() & (F.col("_n") > 1)).alias("_d"),
     )

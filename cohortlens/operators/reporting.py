@@ -204,7 +204,8 @@ def inter_order_gap_quantiles(fact: DataFrame, by: Sequence[str] = BY, accuracy:
 
 
 def _utm(param: str) -> F.Column:
-    return F.nullif(F.regexp_extract(F.col("_raw"), rf"[?&]{param}=([^&#]*)", 1), F.lit(""))
+    value = F.nullif(F.regexp_extract(F.col("_raw"), rf"[?&]{param}=([^&#]*)", 1), F.lit(""))
+    return F.coalesce(F.try_url_decode(value), value)
 
 
 def parse_utm_channels(raw_customers: DataFrame, channels: DataFrame) -> DataFrame:
@@ -212,8 +213,8 @@ def parse_utm_channels(raw_customers: DataFrame, channels: DataFrame) -> DataFra
 
     One row per distinct raw value. The channel is the leading token of the
     normalized string (before any ``?``, ``/``, ``&`` or ``#``) when it is a
-    dimension id; UTM source, medium and campaign are read from the query
-    string when present. Unmatched values keep a NULL channel.
+    dimension id, else the UTM source when that is one; UTM source, medium and
+    campaign are read from the query string when present and decoded. Unmatched values keep a NULL channel.
     """
     raw = raw_customers.groupBy(F.col("acquisition_channel_id").alias("raw_channel")).agg(
         F.count(F.lit(1)).alias("customers")
@@ -221,13 +222,19 @@ def parse_utm_channels(raw_customers: DataFrame, channels: DataFrame) -> DataFra
     parsed = raw.withColumn("_raw", normalize_channel("raw_channel")).withColumn(
         "_token", F.regexp_extract(F.col("_raw"), r"^([^?/&#]*)", 1)
     )
-    dims = channels.select(
-        F.col("acquisition_channel_id").alias("_token"), "channel_type"
+    named = channels.select(F.col("acquisition_channel_id").alias("_token"), F.col("channel_type").alias("_named"))
+    tagged = channels.select(F.col("acquisition_channel_id").alias("_source"), F.col("channel_type").alias("_tagged"))
+    out = (
+        parsed.withColumn("_source", _utm("utm_source"))
+        .join(broadcast_if_small(named), "_token", "left")
+        .join(broadcast_if_small(tagged), "_source", "left")
+        .withColumn("channel_type", F.coalesce("_named", "_tagged"))
     )
-    out = parsed.join(broadcast_if_small(dims), "_token", "left")
     return out.select(
         "raw_channel",
-        F.when(F.col("channel_type").isNotNull(), F.col("_token")).alias("acquisition_channel_id"),
+        F.when(F.col("_named").isNotNull(), F.col("_token"))
+        .when(F.col("_tagged").isNotNull(), F.col("_source"))
+        .alias("acquisition_channel_id"),
         "channel_type",
         _utm("utm_source").alias("utm_source"),
         _utm("utm_medium").alias("utm_medium"),

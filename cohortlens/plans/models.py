@@ -2,13 +2,8 @@
 
 ``Models`` reads the raw tables of a folder with their declared schemas and
 exposes every staged, intermediate and mart model as a lazily built
-DataFrame. The three layers that several branches of a plan read (staged
-orders, cohorts and the order fact) are materialized once when first asked
-for: otherwise each branch, pruned to its own columns, would stage and
-shuffle the orders again, because pruned plans no longer match for exchange
-reuse. Materializing writes a reliable checkpoint in the session's shared
-checkpoint folder (kept cached as well), which also keeps the fact's
-partitioning by customer for the per-customer aggregates that follow.
+DataFrame; one plan serves every input size. Jobs that read many models of a
+large folder can ask for the layers they share to be written once.
 """
 
 from __future__ import annotations
@@ -25,34 +20,24 @@ from ..sources.readers import read_table
 from .workspace import shared
 
 
-# Raw order rows above which the shared layers are written once.
-MATERIALIZE_ABOVE_ROWS = 20_000_000
-
-
 class Models:
     """Lazily built models over the tables in ``folder``.
 
     ``split`` passes the hot-customer settings to order sequencing
     (``hot_customer_rows``, ``max_hot_customers``, ``hot_chunk_seconds``,
-    ``hot_sample_fraction``). ``materialize_above_rows`` = 0 always writes
-    the shared layers.
+    ``hot_sample_fraction``). With ``write_layers`` the staged orders, cohorts
+    and order fact are written to the shared checkpoint folder when first read,
+    instead of being computed in every branch of a plan that reads them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, materialize_above_rows: int = MATERIALIZE_ABOVE_ROWS, **split):
+    def __init__(self, spark: SparkSession, folder: str, write_layers: bool = False, **split):
         self.spark = spark
         self.folder = folder
-        self.materialize_above_rows = materialize_above_rows
+        self.write_layers = write_layers
         self.split = split
 
-    @cached_property
-    def materialize(self) -> bool:
-        """Whether the shared layers are written once (decided by the raw order count)."""
-        if self.materialize_above_rows <= 0:
-            return True
-        return self.raw_orders.limit(self.materialize_above_rows + 1).count() > self.materialize_above_rows
-
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        return shared(df, name) if self.materialize else df
+        return shared(df, name) if self.write_layers else df
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)

@@ -22,16 +22,17 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
-def durable(df: DataFrame) -> DataFrame:
+def durable(df: DataFrame, cached: bool = False) -> DataFrame:
     """``df`` materialized once for repeated use, cutting its lineage when possible.
 
-    With a checkpoint folder the rows are written there (surviving executor
-    loss) and the checkpointed copy is also kept in memory and on local disk,
-    so repeated reads skip deserializing the checkpoint files; a lost cached
-    block is read back from the checkpoint, not recomputed from the inputs.
+    With a checkpoint folder the rows are written there and survive the loss of
+    an executor. ``cached`` keeps them in memory and on local disk as well, for
+    fits that read them many times; a lost block is then read from the
+    checkpoint. Long-running jobs leave it out, so that nothing piles up.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+        df = df.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if cached else df
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -3,7 +3,8 @@
 Parquet files carry their own schema; the reader compares it with the declared
 one and fails on a missing column or a type mismatch, then selects the declared
 columns in order. Headered CSV is read with the schema given directly, in
-``FAILFAST`` mode, so a malformed field is an error instead of a NULL.
+``FAILFAST`` mode, so a malformed field is an error instead of a NULL, and so is
+a header whose names are not the declared ones in order.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def read_raw(
         )
         if schema is None:
             return reader.option("inferSchema", True).csv(path)
-        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
+        return reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
     df = spark.read.parquet(path)
     return conform(df, schema, path) if schema is not None else df
 

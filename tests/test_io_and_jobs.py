@@ -115,3 +115,30 @@ def test_quarantine_puts_every_distinct_row_in_exactly_one_table(spark, scratch,
     reasons = {r[0] for r in rejected.select("reject_reason").distinct().collect()}
     assert reasons <= set(qa.REJECT_REASONS)
     assert "superseded" in reasons and "bad_gross" in reasons
+
+
+def test_csv_export_keeps_spaces_line_breaks_quotes_and_skipped_hours(spark, scratch):
+    # Made-up ids with everything that a comma-separated file can lose.
+    rows = [(" C1 ", "2024-03-10 02:30:00"), ("C\n2", "2024-03-10 02:30:00.5"), ('C"3,', None), ("", "2024-01-01 00:00:00")]
+    df = spark.createDataFrame(rows, "id string, at string").withColumn("at", F.col("at").cast("timestamp_ntz"))
+    path = os.path.join(scratch, "spaces")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_csv_export(df, path)
+        assert _same(read_csv_export(spark, path, df.schema), df)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_csv_reader_rejects_swapped_columns(spark, scratch):
+    path = os.path.join(scratch, "swapped.csv")
+    spark.createDataFrame([("1", "2")], "b string, a string").write.option("header", True).csv(path)
+    with pytest.raises(Exception, match="(?i)header"):
+        read_raw(spark, path, spark.createDataFrame([], "a string, b string").schema).collect()
+
+
+def test_empty_spend_has_no_rows_checked(spark, tiny):
+    models = Models(spark, tiny)
+    report = qa.input_quality_report(models.raw_customers, models.raw_orders, models.raw_channel_spend.limit(0))
+    assert {r.rows_checked for r in report.where("table_name = 'raw_channel_spend'").collect()} == {0}

@@ -61,8 +61,7 @@ def test_hot_customer_list_is_bounded(spark, small):
 
 def test_written_layers_give_the_same_marts(spark, odd):
     lazy = Models(spark, odd)
-    written = Models(spark, odd, materialize_above_rows=0)
-    assert written.materialize and not lazy.materialize
+    written = Models(spark, odd, write_layers=True)
     for name in ("payback", "survival", "fact"):
         a, b = getattr(lazy, name), getattr(written, name)
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.select(*a.columns).collect()), key=repr)
