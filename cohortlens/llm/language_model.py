@@ -23,7 +23,7 @@ from cohortlens.llm.tables import stored, utf8
 
 # No word contains a line break, so one stands for the end of a text, and for its start.
 END = b"\n"
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 BUCKET_TOKENS = 2**21
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)

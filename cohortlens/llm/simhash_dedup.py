@@ -24,7 +24,7 @@ DISTANCE = 4
 SEED = 42
 # Pairs agree on this many blocks at least; the other blocks may differ in one bit each.
 SHARED_BLOCKS = 3
-# Fuller buckets are split by more blocks. Must be 4096 at least, so that the splitting ends.
+# Fuller buckets are split by more blocks. At 16 or more the splitting ends before the bits run out.
 LARGEST_BUCKET = 4096
 
 
