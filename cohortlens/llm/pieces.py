@@ -28,7 +28,7 @@ from cohortlens.llm.tables import stored
 
 SPACE = "▁"
 CHUNK = 16_384
-MEMORY = 400_000
+MEMORY = 150_000
 NEVER = float("-inf")
 
 PARTS = pa.schema([("key", pa.int64()), ("chunk", pa.int32()), ("part", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
