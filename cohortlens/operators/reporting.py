@@ -250,13 +250,19 @@ def daily_channel_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     ``orders`` are staged orders; unknown customers and NULL channels form the
     NULL channel group.
     """
-    priced = orders.select("customer_id", "order_timestamp", "gross_order_value", *economics_columns())
+    priced = orders.select("customer_id", F.col("order_timestamp").cast("date").alias("order_date"), "gross_order_value", *economics_columns())
+    # Summed per customer first: a shared account then brings one row a day to the join.
+    daily = priced.groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("gross_order_value").alias("gross"),
+        F.sum("gross_contribution_margin").alias("margin"),
+    )
     return (
-        priced.join(customers.select("customer_id", "acquisition_channel_id"), "customer_id", "left")
-        .groupBy(F.col("order_timestamp").cast("date").alias("order_date"), "acquisition_channel_id")
+        daily.join(customers.select("customer_id", "acquisition_channel_id"), "customer_id", "left")
+        .groupBy("order_date", "acquisition_channel_id")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("gross_order_value").alias("gross"),
-            F.sum("gross_contribution_margin").alias("margin"),
+            F.sum("orders").alias("orders"),
+            F.sum("gross").cast("decimal(22,2)").alias("gross"),
+            F.sum("margin").cast("decimal(24,2)").alias("margin"),
         )
     )
