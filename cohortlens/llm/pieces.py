@@ -63,8 +63,11 @@ class PieceModel:
         self.longest = max(map(len, self.ids))
         lengths: dict[str, set[int]] = {}
         for piece in self.ids:
-            lengths.setdefault(piece[:2], {1}).add(len(piece))
+            # By the first three characters; pieces of one and two may start there as well.
+            short = {1, 2} if piece[:2] in self.ids else {1}
+            lengths.setdefault(piece[:3], set(short)).add(len(piece))
         self.lengths = {start: sorted(found, reverse=True) for start, found in lengths.items()}
+        self.joined = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         alone = "".join(re.escape(c) for c in map(chr, range(32)) if not any(c in p for p in self.ids if len(p) > 1))
         # Runs that no piece crosses the ends of.
         self.run = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -116,20 +119,21 @@ class PieceModel:
         Long pieces are tried first. Only one path leads to any place, so a
         place that has led nowhere is not tried again.
         """
-        parts, dead, ids, allowed, lengths = [piece], set(), self.ids, self.allowed, self.lengths
-        tries = [iter(lengths.get(text[at : at + 2], (1,)))]
+        parts, dead, ids, allowed, lengths, below = [piece], set(), self.ids, self.allowed, self.lengths, end + 1
         while at < end:
-            for n in tries[-1]:
-                found, stop = text[at : at + n], at + n
-                if (n == 1 or found in ids) and stop <= end and stop not in dead and (not parts[-1] or allowed(parts[-1], found)):
-                    parts.append(found)
-                    tries.append(iter(lengths.get(text[stop : stop + 2], (1,))))
-                    at = stop
-                    break
+            last = parts[-1]
+            for n in lengths.get(text[at : at + 3]) or lengths.get(text[at : at + 2], (1,)):
+                stop = at + n
+                if n < below and stop <= end and stop not in dead:
+                    found = text[at:stop]
+                    if (found in ids or n == 1) and (not last or allowed(last, found)):
+                        parts.append(found)
+                        at, below = stop, end + 1
+                        break
             else:
                 dead.add(at)
-                tries.pop()
-                at -= len(parts.pop())
+                below = len(parts.pop())
+                at -= below
         return self.spell(parts[1:])
 
     def free(self, text: str, i: int) -> bool:
@@ -184,15 +188,24 @@ class PieceModel:
 
 
 class _Runs(dict):
-    """The ids of runs met so far, forgotten when there are too many."""
+    """The ids of runs met lately: when there are many, those not met again since the last time are forgotten."""
 
     def __init__(self, model: PieceModel) -> None:
-        self.model = model
+        self.model, self.earlier = model, {}
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= MEMORY:
+        if len(self) >= MEMORY // 2:
+            self.earlier = dict(self)
             self.clear()
-        ids = self.model.trace(run, 0, "", len(run))
+        ids = self.earlier.get(run)
+        if ids is None:
+            # No piece holds the two characters around a cut, so the parts are encoded alone.
+            joined = self.model.joined
+            cuts = [i for i in range(1, len(run)) if run[i - 1 : i + 1] not in joined]
+            if cuts:
+                ids = b"".join([self[run[a:b]] for a, b in zip([0, *cuts], [*cuts, len(run)])])
+            else:
+                ids = self.model.trace(run, 0, "", len(run))
         if len(run) < 64:
             self[run] = ids
         return ids
