@@ -201,6 +201,15 @@ def order_economics(orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_orders(orders: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Every order of a cohort customer with all cohort columns, months since the cohort and economics.
+
+    Cohort cells need no order numbers, so no ordering per customer is done.
+    """
+    index = months_since("order_month", "cohort_month").cast("int").alias("cohort_month_index")
+    return orders.join(cohorts, "customer_id").select("*", index, *economics_columns())
+
+
 FACT_COLUMNS = [
     "order_id",
     "customer_id",

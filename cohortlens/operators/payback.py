@@ -142,12 +142,13 @@ def cohort_payback(
 ) -> DataFrame:
     """The payback mart: retention, cumulative LTV, CAC, capital recovered, ratio, status.
 
-    ``cac`` is the output of ``channel_cac`` (its segment is the channel). A
+    ``cac`` is the output of ``channel_cac``; segments it does not have, such as
+    the country, share the cost of their channel. A
     cohort with no CAC row is treated as CAC 0, like a paid cohort without spend.
     """
     cells = _with_cumulative(_retention_cells(cohorts, cohort_activity(fact, by), by), by)
-    cac_cells = cac.select("cohort_month", *by, "channel_cac")
-    out = null_safe_join(cells, cac_cells, ["cohort_month", *by], "left")
+    cac_keys = ["cohort_month", *(c for c in by if c in cac.columns)]
+    out = null_safe_join(cells, cac.select(*cac_keys, "channel_cac"), cac_keys, "left")
     cac_d = double_as_cents_decimal(F.coalesce(F.col("channel_cac"), F.lit(0.0)))
     ltv_d = double_as_cents_decimal("cumulative_margin_ltv")
     cost = F.round(count_decimal("cohort_starting_customers") * cac_d, 2)

@@ -67,8 +67,8 @@ def latest_landing(raw_orders: DataFrame) -> DataFrame:
     return latest.drop("_rank")
 
 
-def type_orders(latest: DataFrame) -> DataFrame:
-    """Typed staged columns from latest raw landings; drops non-positive gross."""
+def type_orders(latest: DataFrame, *more: str) -> DataFrame:
+    """Typed staged columns from latest raw landings, then ``more`` as they are; drops non-positive gross."""
     return latest.where(F.col("gross_order_value") > 0).select(
         "order_id",
         "customer_id",
@@ -79,6 +79,7 @@ def type_orders(latest: DataFrame) -> DataFrame:
         to_money("cogs_amount").alias("cogs_amount"),
         to_money("refund_amount").alias("refund_amount"),
         F.lower(trim_unicode("order_status")).alias("order_status"),
+        *more,
     )
 
 

@@ -18,6 +18,7 @@ from ..operators import projection as pj
 from ..operators import quality as qa
 from ..operators import reporting as rp
 from ..operators import survival as sv
+from ..operators import trends as tr
 from ..operators import weibull as wb
 from ..sources.readers import read_raw_orders as _read_raw_orders
 from ..sources.readers import table_path
@@ -97,6 +98,24 @@ def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return pb.approx_cohort_retention(m.cohorts, m.fact)
 
 
+def cohort_payback_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return pb.cohort_payback(m.cohorts, co.cohort_orders(m.stg_orders, m.cohorts), m.cac, by=("acquisition_channel_id", "country_code"))
+
+
+# change over time
+def survival_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.survival_by_cohort(models(spark, folder).survival)
+
+
+def second_order_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.second_order_conversion(models(spark, folder).fact)
+
+
+def restated_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return tr.restated_monthly_margin(models(spark, folder).raw_orders)
+
+
 # survival dataset
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     return models(spark, folder).lifetime
