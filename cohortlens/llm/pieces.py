@@ -17,7 +17,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -202,11 +201,11 @@ class _Runs(dict):
         if ids is None:
             # No piece holds the two characters around a cut, so the parts are encoded alone.
             joined = self.model.joined
-            if joined.issuperset(map(add, run, run[1:])):
-                ids = self.model.trace(run, 0, "", len(run))
-            else:
-                cuts = [i for i in range(1, len(run)) if run[i - 1 : i + 1] not in joined]
+            cuts = [i for i in range(1, len(run)) if run[i - 1 : i + 1] not in joined]
+            if cuts:
                 ids = b"".join([self[run[a:b]] for a, b in zip([0, *cuts], [*cuts, len(run)])])
+            else:
+                ids = self.model.trace(run, 0, "", len(run))
         if len(run) < 64:
             self[run] = ids
         return ids
