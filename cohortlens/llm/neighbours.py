@@ -5,7 +5,8 @@ all vectors repeatedly meet the neighbours of their neighbours and keep the
 best, which gives a graph of close vectors (NN-descent). A query walks that
 graph greedily: it visits the best vectors it knows and learns their
 neighbours. Both run on vectors of one byte a component; what is found is
-ranked again by exact inner products.
+ranked again by exact inner products. Queries that find too few neighbours on
+the graph are compared with all vectors.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ BEST_OF_MEETING = 5
 ROUNDS = 6
 BEAM = 160
 STEPS = 5
+# Numbers held at once where queries are compared with all vectors.
+BLOCK = 2**22
 
 LINK = pa.schema([("id", pa.int64()), ("other", pa.int64()), ("score", pa.float32()), ("seen", pa.bool_())])
 LINKS = "id long, other long, score float, seen boolean"
@@ -65,13 +68,19 @@ def _links(ids: np.ndarray, others: np.ndarray, scores: np.ndarray) -> pa.Record
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All who meet in one place are compared; each learns of the best that beat the worst it has."""
+    """Those who meet in one place are compared; each learns of the best that beat the worst it has.
+
+    Where more than ``MEETING`` meet, they are compared in parts of about equal size.
+    """
     for table in _runs(batches):
         at, ids, worst = (table[c].to_numpy() for c in ("at", "id", "worst"))
         codes, found = table["code"].to_pylist(), []
         starts = _groups(at)
+        sizes = np.diff(np.r_[starts, at.size])
+        parts = -(-sizes // MEETING)
+        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(starts, parts) + nth * np.repeat(sizes, parts) // np.repeat(parts, parts)
         for start, end in zip(starts, np.r_[starts[1:], at.size]):
-            end = min(end, start + MEETING)
             here, vectors = ids[start:end], decode_vectors(codes[start:end])
             scores = vectors @ vectors.T
             scores[here[:, None] == here] = -np.inf
@@ -115,7 +124,7 @@ def neighbour_graph(codes: DataFrame, count: int) -> DataFrame:
             pairs = graph.select(F.explode(F.array(F.struct(F.col("id").alias("at"), F.col("other").alias("id")), F.struct(F.col("other").alias("at"), "id"))).alias("pair"))
             meeting = pairs.select("pair.*").join(codes.join(known, "id").select("id", "code", worst), "id")
         meeting = meeting.select("at", "id", "code", "worst")
-        # Where more meet than can be compared, chance decides who does.
+        # Where more meet than are compared at once, chance decides who is compared with whom.
         learned = meeting.repartition("at").sortWithinPartitions("at", F.xxhash64("id", "at", F.lit(turn)), "id").mapInArrow(_meet, LINKS)
         graph = stored(best_links(learned if graph is None else graph.union(learned), DEGREE))
     return graph
@@ -157,6 +166,48 @@ def search_graph(graph: DataFrame, codes: DataFrame, queries: DataFrame) -> Data
     return known
 
 
+def _scan(size: int):
+    """The ``size`` best of each part's vectors for each query, from rows sorted by part, the vectors before the queries, then by id."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            at, asks, ids = (batch[c].to_numpy(zero_copy_only=False) for c in ("at", "asks", "id"))
+            vectors = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(ids), -1)
+            starts = _groups(2 * at + asks)
+            for start, end in zip(starts, np.r_[starts[1:], at.size]):
+                if at[start] != part:
+                    part, held = at[start], []
+                if not asks[start]:
+                    held.append((ids[start:end], vectors[start:end]))
+                    continue
+                if not held:
+                    continue
+                held = [tuple(np.concatenate(x) for x in zip(*held))]
+                others, known = held[0]
+                step = max(1, BLOCK // len(others))
+                for a in range(start, end, step):
+                    here = ids[a : min(a + step, end)]
+                    scores = vectors[a : a + len(here)] @ known.T
+                    scores[here[:, None] == others] = -np.inf
+                    best = np.argsort(-scores, axis=1, kind="stable")[:, :size]
+                    top = np.take_along_axis(scores, best, axis=1)
+                    row, column = np.nonzero(top > -np.inf)
+                    yield _links(here[row], others[best[row, column]], top[row, column])
+
+    return scan
+
+
+def search_all(vectors: DataFrame, queries: DataFrame, count: int, length: int, size: int) -> DataFrame:
+    """Links of ``queries`` (``id``) to the ``size`` best of each part of all ``count`` ``vectors`` (``id``, ``vector``)."""
+    parts = -(-count * length // BLOCK)
+    known = vectors.select(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("at"), F.lit(False).alias("asks"), "id", "vector")
+    asking = vectors.join(queries, "id", "left_semi").select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("at"), F.lit(True).alias("asks"), "id", "vector")
+    return known.union(asking).repartition("at").sortWithinPartitions("at", "asks", "id").mapInArrow(_scan(size), LINKS)
+
+
 def nearest(rows: DataFrame, asked: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for each row for which ``asked`` holds: ``query_id``, ``rank``, id and ``score``.
 
@@ -180,8 +231,13 @@ def nearest(rows: DataFrame, asked: Column, k: int = 20, id_col: str = "vec_id",
 
     distinct = stored(able.groupBy("vector").agg(F.min("row").alias("id"), F.max("asked").alias("asked")))
     codes = stored(distinct.select("id", code("vector").alias("code")))
-    graph = neighbour_graph(codes, codes.count())
-    found = search_graph(graph, codes, distinct.filter("asked").select("id"))
+    count = codes.count()
+    graph, queries = neighbour_graph(codes, count), distinct.filter("asked").select("id")
+    found = search_graph(graph, codes, queries)
+    enough = found.groupBy("id").count().filter(F.col("count") >= min(k, count - 1))
+    short = stored(queries.join(enough, "id", "left_anti"))
+    if not short.isEmpty():
+        found = found.join(short, "id", "left_anti").union(search_all(distinct.select("id", "vector"), short, count, length.n, 3 * k))
 
     # Exact scores of the best places, the query's own included.
     best = found.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other"))).filter(F.col("nth") <= 3 * k)

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortlens.llm import mixing, neighbours, sharding, url_filter
@@ -76,3 +77,38 @@ def test_nearest_vectors_agree_with_brute_force(spark):
         hits += len({i for i, _ in got} & set(order))
         assert len(got) == 10 and all(abs(scores[i] - s) < 1e-9 for i, s in got)
     assert hits >= 0.95 * 10 * len(found)
+
+
+def test_every_query_finds_as_many_neighbours_as_asked(spark):
+    rng = np.random.default_rng(2)
+    scattered = rng.normal(size=(127, 12))
+    clusters = np.repeat(rng.normal(size=(6, 12)), 10, axis=0) + rng.normal(size=(60, 12)) / 1000
+    for vectors in (scattered, clusters):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found: dict[int, set] = {}
+        for r in neighbours.nearest(df, F.lit(True)).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        assert sorted(found) == list(range(len(vectors))) and {len(x) for x in found.values()} == {20}
+    scores = clusters @ clusters.T
+    np.fill_diagonal(scores, -np.inf)
+    assert all(found[i] == set(np.argsort(-scores[i])[:20]) for i in found)
+
+
+def test_a_full_meeting_place_leaves_nobody_out():
+    ids = np.arange(150)
+    codes = [neighbours.encode_vector(v) for v in np.random.default_rng(3).normal(size=(150, 8))]
+    place = pa.table({"at": np.ones(150, np.int64), "id": ids, "code": codes, "worst": np.full(150, -np.inf, np.float32)})
+    learned = pa.Table.from_batches(neighbours._meet(iter(place.to_batches())))
+    assert set(learned["id"].to_pylist()) == set(ids.tolist())
+
+
+def test_comparing_with_all_vectors_joins_the_best_of_each_part(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 200)
+    vectors = np.random.default_rng(4).normal(size=(90, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    links = neighbours.search_all(df, df.filter("id < 30").select("id"), 90, 8, 5).collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    for i in range(30):
+        found = sorted((r for r in links if r.id == i), key=lambda r: -r.score)[:5]
+        assert [r.other for r in found] == np.argsort(-scores[i])[:5].tolist()
