@@ -32,11 +32,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in 24 equal, uniformly shuffled shards."""
+    """All documents dealt whole into 24 equal, uniformly shuffled shards: each one's place, and the size and checksum of the text there."""
     text = F.coalesce("text", F.lit(""))
-    sized = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.uniform_shards(sized, 24).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    size = (F.octet_length(text) + F.lit(8)).cast("long").alias("size")
+    return sharding.uniform_shards(_table(spark, folder, "documents"), 24).select(
+        "doc_id", size, F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 

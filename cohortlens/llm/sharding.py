@@ -70,7 +70,9 @@ def uniform_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: i
     """
     packed = rows.select(F.struct("*").alias("row"))
     mixed = packed.sortWithinPartitions(F.xxhash64(F.lit(seed), "row"), "row").select("row", F.monotonically_increasing_id().alias("at"))
-    local = stored(mixed.select("row", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(2**33 - 1).alias("nth")))
+    # The second order is stored too, so that counting rows does not read them.
+    again = F.xxhash64(F.lit(seed + 1), "row").alias("order")
+    local = stored(mixed.select("row", again, F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(2**33 - 1).alias("nth")))
     sizes = sorted((r.part, r.n) for r in local.groupBy("part").agg(F.count("*").alias("n")).collect())
     total = sum(n for _, n in sizes)
     room = [total // shards + (s < total % shards) for s in range(shards)]
@@ -79,10 +81,9 @@ def uniform_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: i
     plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(cuts)), "array<struct<part: bigint, cuts: array<bigint>>>")))
 
     tasks = max(1, -(-total // (shards * rows_per_task)))
-    again = F.xxhash64(F.lit(seed + 1), "row")
     # One row per partition of the input, so small enough to broadcast.
     dealt = local.join(F.broadcast(plan), "part").select(
-        "row", F.size(F.filter("cuts", lambda cut: cut <= F.col("nth"))).alias("shard"), again.alias("order"), F.pmod(again, F.lit(tasks)).alias("task")
+        "row", F.size(F.filter("cuts", lambda cut: cut <= F.col("nth"))).alias("shard"), "order", F.pmod("order", F.lit(tasks)).alias("task")
     )
     before = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("shard", "task").agg(F.count("*").alias("n")).select("shard", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))

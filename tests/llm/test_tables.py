@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cohortlens.llm import mixing, neighbours, sharding, url_filter
+from cohortlens.llm import mixing, neighbours, queries, sharding, url_filter
 
 
 def test_matrix_has_exact_sums_and_the_right_mean():
@@ -29,6 +30,18 @@ def test_shards_hold_every_row_in_gapless_slots(spark):
     assert sharding.uniform_shards(rows.limit(0), 4).count() == 0
 
 
+def test_documents_are_dealt_whole(spark, scratch, monkeypatch):
+    # Made-up documents.
+    texts = ["", None, "é" * 5000] + [f"text {i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "xx", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    dealt, deal = [], sharding.uniform_shards
+    monkeypatch.setattr(sharding, "uniform_shards", lambda rows, *a: dealt.append(rows.columns) or deal(rows, *a))
+    found = {r.doc_id: (r.size, r.text_crc32) for r in queries.uniform_shards(spark, scratch).collect()}
+    assert dealt == [docs.columns]
+    assert found == {i: (len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)}
+
+
 def test_sources_appear_at_their_target_weights(spark):
     # Made-up sources: one holds most rows, one has no name, one is to be left out.
     source = F.when(F.col("id") < 3000, "big").when(F.col("id") < 3900, None).when(F.col("id") < 3990, "small").otherwise("out")
