@@ -102,13 +102,15 @@ def _link(distance: int, largest: int):
             ends = np.r_[starts[1:], rows.shape[1]] if starts.size else starts
             links, full = [], []
             whole = len(starts) - (batch is not None)
+            sizes, nth = ends - starts, np.arange(len(starts))
+            # The first bucket may be the rest of an overfull one, which is passed on however small.
+            rest = (nth == 0) & (starts.size > 0 and tuple(rows[:2, 0]) == skipped)
             # Most buckets hold one fingerprint or two.
-            sizes = ends - starts
-            two = np.flatnonzero(sizes[: max(whole, 0)] == 2)
+            two = np.flatnonzero((sizes == 2) & (nth < whole) & ~rest)
             pairs = rows[2, starts[two]], rows[2, starts[two] + 1]
             close = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= distance
             links += zip(pairs[0][close].tolist(), pairs[1][close].tolist())
-            for k in np.flatnonzero((sizes > 2) | (np.arange(len(starts)) >= whole)):
+            for k in np.flatnonzero((sizes > 2) | (nth >= whole) | rest):
                 bucket = rows[:, starts[k] : ends[k]]
                 key = tuple(bucket[:2, 0])
                 if key == skipped or bucket.shape[1] > largest:

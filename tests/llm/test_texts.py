@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -74,6 +75,15 @@ def test_close_fingerprints_are_linked_however_full_their_bucket(spark, largest)
     assert {p: roots.get(p, p) for p in group} == group
 
 
+@pytest.mark.parametrize("tail", [1, 2, 3])
+def test_an_overfull_bucket_is_passed_on_whole_across_batches(tail):
+    full, small = [(1, 5, i) for i in range(20 + tail)], [(1, 6, 100), (1, 6, 101), (1, 7, 200)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["mask", "bits", "print"]) for rows in (full[:20], full[20:] + small)]
+    found = pa.Table.from_batches(simhash_dedup._link(4, 16)(iter(batches))).to_pylist()
+    assert sorted(r["print"] for r in found if r["other"] is None) == list(range(20 + tail))
+    assert [(r["print"], r["other"]) for r in found if r["other"] is not None] == [(100, 101)]
+
+
 def test_near_duplicates_leave_one_document_each(spark, docs):
     found = simhash_dedup.near_duplicates(docs).collect()
     assert all(r["print"] == simhash_dedup.fingerprint((dict((d[0], d[1]) for d in made_up() if d[0] != 7).get(r.doc_id) or "").encode()) for r in found if r.doc_id not in (7, None))
