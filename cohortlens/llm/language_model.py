@@ -1,10 +1,11 @@
 """How likely texts are under an n-gram model of the corpus.
 
-The model is a backoff automaton. A state is the last tokens read; its arcs
-are the tokens that followed them in training, and its failure arc leads to
-the state without the first of them. No machine holds the whole automaton:
-documents lie in blocks, every block asks for the counts of the n-grams it
-contains, and is then read with the part of the automaton that it needs.
+A token after a state, the last tokens before it, is scored by how often it
+followed them in training; if it never did, by its score after the state
+without the first of them, less what that costs. No machine holds the whole
+model: documents lie in blocks, every block asks for the counts of the n-grams
+it contains, and all its tokens are then scored together, one length of
+n-grams after another.
 Questions and answers travel as sorted, packed arrays, so their volume is that
 of the distinct n-grams of the blocks.
 """
