@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import exact_dedup, language_id, language_model, mixing, neighbours, pieces, quality, sharding, simhash_dedup, url_filter
+from cohortlens.llm import exact_dedup, language_id, language_model, mixing, neighbours, pieces, quality, sharding, simhash_dedup, token_files, url_filter
+from cohortlens.llm.tables import scratch_path
 
 # Documents with a lower score are of poor quality.
 GOOD_QUALITY = 0.3
@@ -98,3 +99,10 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, among all."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def token_sequence(spark: SparkSession, folder: str, end_id: int = 2) -> DataFrame:
+    """All documents written as one sequence of token ids and read back: each one's place, length and checksum in it."""
+    path = scratch_path(spark)
+    token_files.write_token_ids(_table(spark, folder, "documents"), path, token_files.default_tokenizer(), end_id)
+    return token_files.read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -11,14 +12,28 @@ from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors share, named by ``spark.checkpoint.dir``; a local one where that is unset."""
+    """The folder all executors share, named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine takes a new local folder; on
+    a cluster, where others could not read it, this is an error.
+    """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="corpus-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, whose files go when the session ends."""
+    path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return path
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back.
 
@@ -26,13 +41,24 @@ def stored(df: DataFrame) -> DataFrame:
     fixes values such as partition numbers. The files go when the session ends.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     df.write.parquet(path)
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def running_total(rows: DataFrame, by: list[str], amount: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``amount`` over all rows before each one, in the order of ``by``.
+
+    Rows are dealt by ranges and added up in each; only one sum per range meets in one task.
+    """
+    ranges = stored(rows.repartitionByRange(*by).withColumn("_range", F.spark_partition_id()))
+    sums = ranges.groupBy("_range").agg(F.sum(amount).alias("_sum"))
+    before = lambda window, what: F.coalesce(F.sum(what).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = sums.select("_range", before(Window.orderBy("_range"), "_sum").alias("_earlier"))
+    inside = ranges.withColumn(name, before(Window.partitionBy("_range").orderBy(*by), amount))
+    return inside.join(sums, "_range").withColumn(name, (F.col(name) + F.col("_earlier")).cast("long")).drop("_range", "_earlier")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column, parts: int = 64) -> DataFrame:
     """Left join of ``rows`` with ``table`` (one row per ``key``) that no frequent key can slow.
 
