@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 BLOCK_IDS = 2**16
-MEMORY = 200_000
+MEMORY = 400_000
 BYTES = 4
 
 PIECE = pa.struct([("id", pa.int64()), ("first", pa.int64()), ("size", pa.int64()), ("skip", pa.int64()), ("n", pa.int64())])
@@ -36,7 +36,12 @@ PIECES = pa.schema([("part", pa.int32()), ("id", pa.int64()), ("first", pa.int64
 PIECES_SQL = "part int, id long, first long, size long, skip long, ids binary"
 
 # A byte-level tokenizer never joins a space to the word before it, so a text may be cut between them.
-UNIT = re.compile(r"\s*\S+(?:[^\S\t-\r ]\s*\S*)*|\s+")
+# Nor does it join letters to what follows them, so a plain word is a unit of its own.
+UNIT = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7f])|\s*\S+(?:[^\S\t-\r ]\s*\S*)*|\s+")
+PLAIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Such a tokenizer's model reads a character for each byte: the same one in Latin-1 if that can be seen, else one from U+0100 on.
+UNSEEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+ALPHABET = {b: 256 + i for i, b in enumerate(UNSEEN)}
 
 
 def default_tokenizer() -> str:
@@ -47,19 +52,28 @@ class TextEncoder:
     """A byte-level tokenizer that remembers the ids of words it has met lately."""
 
     def __init__(self, definition: str) -> None:
+        # Spark runs a task for each core; threads of the tokenizer's own would only add work and memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, unit: str) -> bytes:
+        if PLAIN.fullmatch(unit):
+            ids = [token.id for token in self.model.tokenize(unit.encode().decode("latin-1").translate(ALPHABET))]
+        else:
+            ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit numbers."""
         units = UNIT.findall(text)
         known = self.known
-        if unknown := [u for u in set(units) if u not in known]:
-            if len(known) > MEMORY:
-                known.clear()
-                unknown = list(set(units))
-            found = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            known.update(zip(unknown, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        if len(known) > MEMORY:
+            known.clear()
+        for unit in set(units):
+            if unit not in known:
+                known[unit] = self._ids(unit)
         return b"".join(map(known.__getitem__, units))
 
 
