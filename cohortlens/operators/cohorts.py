@@ -1,19 +1,12 @@
 """Cohorts, order sequencing, unit economics and acquisition cost.
 
-Cohorts are taken from each customer's first staged order. Order sequencing
-needs a per-customer ordering; a plain window would send every order of a hot
-account (a shared guest checkout can hold a large share of all orders) to one
-task. ``sequence_orders`` therefore splits the work:
-
-* customers with at most ``hot_customer_rows`` orders go through one window
-  partitioned by customer, which reuses the join's hash partitioning;
-* the few hot customers (at most ``max_hot_customers``, a bounded list found
-  from a sample and collected) are sequenced in hour-long chunks in parallel,
-  and each chunk is offset by the order count and last order of the chunks
-  before it. The per-chunk table has at most one row per hot customer and
-  hour, whatever the order volume.
-
-Both paths give the same numbers; the split only changes how work is spread.
+Cohorts are taken from each customer's first staged order. Numbering orders
+needs each customer's orders in order, and one account (a shared guest checkout)
+can hold a large share of them. All customers' orders are therefore numbered in
+two levels: within short spans of time, one window per customer and span, and
+then over one row per customer and span, which says how many orders came
+earlier. A task thus holds one span of a customer's orders at most, and the
+number of a customer's spans depends on the time covered, not on its orders.
 """
 
 from __future__ import annotations
@@ -28,16 +21,23 @@ from ..functions.timefns import epoch_micros, month_start, months_since, whole_d
 
 PAID_CHANNELS = ("meta_ads", "google_ads")
 
-# Customers with more orders than this are sequenced in time chunks.
-HOT_CUSTOMER_ROWS = 100_000
-# Upper bound on the collected list of hot customers; any further heavy
-# customers take the ordinary path, which is exact but less balanced.
-MAX_HOT_CUSTOMERS = 1_000
-# Width of a sequencing chunk for hot customers, in seconds.
-HOT_CHUNK_SECONDS = 3_600
-# Share of orders sampled to find hot customers, and the sample's seed.
-HOT_SAMPLE_FRACTION = 0.01
-HOT_SAMPLE_SEED = 7
+# Length of the time spans in which a customer's orders are numbered, in seconds.
+SPAN_SECONDS = 600
+
+COHORT_COLUMNS = [
+    "acquisition_channel_id",
+    "is_paid_acquisition",
+    "country_code",
+    "signup_timestamp",
+    "first_order_timestamp",
+    "cohort_month",
+]
+
+
+def with_cohort(buyers: DataFrame, paid_channels: Sequence[str] = PAID_CHANNELS) -> DataFrame:
+    """Staged customers with their ``first_order_timestamp``, and the cohort that it puts them in."""
+    paid = F.coalesce(F.col("acquisition_channel_id").isin(*paid_channels), F.lit(False))
+    return buyers.withColumns({"is_paid_acquisition": paid, "cohort_month": month_start("first_order_timestamp")})
 
 
 def assign_cohorts(
@@ -53,123 +53,55 @@ def assign_cohorts(
     first = orders.groupBy("customer_id").agg(
         F.min("order_timestamp").alias("first_order_timestamp")
     )
-    ch = F.col("acquisition_channel_id")
-    return customers.join(first, "customer_id", "inner").select(
-        "customer_id",
-        "acquisition_channel_id",
-        F.coalesce(ch.isin(*paid_channels), F.lit(False)).alias("is_paid_acquisition"),
-        "country_code",
-        "signup_timestamp",
-        "first_order_timestamp",
-        month_start("first_order_timestamp").alias("cohort_month"),
-    )
-
-
-def hot_customers(
-    orders: DataFrame,
-    hot_customer_rows: int = HOT_CUSTOMER_ROWS,
-    max_hot_customers: int = MAX_HOT_CUSTOMERS,
-    sample_fraction: float = HOT_SAMPLE_FRACTION,
-) -> DataFrame:
-    """Customers whose order count looks above ``hot_customer_rows``, at most ``max_hot_customers``.
-
-    Counts come from a seeded sample of the order ids, which finds the heavy
-    keys at a fraction of a full count. The list only chooses how orders are
-    spread over tasks; both paths number orders identically, so a customer
-    missed or added by the sample changes no result.
-    """
-    sampled = orders.select("customer_id")
-    if sample_fraction < 1.0:
-        sampled = sampled.sample(fraction=sample_fraction, seed=HOT_SAMPLE_SEED)
-    counts = sampled.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.where(F.col("_n") >= F.lit(hot_customer_rows * sample_fraction))
-        .where(F.col("customer_id").isNotNull())
-        .orderBy(F.col("_n").desc(), F.col("customer_id"))
-        .limit(max_hot_customers)
-        .select("customer_id", F.lit(True).alias("_hot"))
-    )
-
-
-_COHORT_COLS = ["cohort_month", "acquisition_channel_id", "is_paid_acquisition"]
+    return with_cohort(customers.join(first, "customer_id"), paid_channels).select("customer_id", *COHORT_COLUMNS)
 
 
-def _with_sequence(ordered: DataFrame, window) -> DataFrame:
-    return ordered.withColumn("customer_order_sequence", F.row_number().over(window).cast("bigint")).withColumn(
-        "_prev_ts", F.lag("order_timestamp").over(window)
-    )
+def _span(seconds: int) -> F.Column:
+    return F.floor(epoch_micros("order_timestamp") / F.lit(seconds * 1_000_000)).alias("_span")
 
 
-def sequenced_orders(
-    orders: DataFrame,
-    cohorts: DataFrame,
-    hot_customer_rows: int = HOT_CUSTOMER_ROWS,
-    max_hot_customers: int = MAX_HOT_CUSTOMERS,
-    hot_chunk_seconds: int = HOT_CHUNK_SECONDS,
-    hot_sample_fraction: float = HOT_SAMPLE_FRACTION,
-    hot_candidates: DataFrame | None = None,
-) -> DataFrame:
-    """All staged order columns plus cohort columns, sequence and day gap.
+def order_spans(orders: DataFrame, seconds: int = SPAN_SECONDS) -> DataFrame:
+    """One row per customer and span of time with orders.
 
-    The hot list (at most ``max_hot_customers`` ids) is collected first; when
-    it is empty the plan is a single window per customer. ``hot_candidates``
-    (any frame with ``customer_id``, such as the raw orders) is sampled to
-    find it, which avoids staging the orders twice; it defaults to ``orders``.
+    ``_earlier`` orders of the customer came before the span, the last of them
+    at ``_before``; ``first_order_timestamp`` is the first of all.
     """
-    cohort_cols = cohorts.select("customer_id", *_COHORT_COLS)
-    source = hot_candidates if hot_candidates is not None else orders
-    hot_ids = [
-        r[0] for r in hot_customers(source, hot_customer_rows, max_hot_customers, hot_sample_fraction).collect()
-    ]
-    is_hot = F.col("customer_id").isin(hot_ids) if hot_ids else F.lit(False)
-
-    # Ordinary customers: one window per customer after the shuffled join.
-    cold = orders.where(~is_hot).join(cohort_cols, "customer_id", "inner")
-    w = Window.partitionBy("customer_id").orderBy("order_timestamp", "order_id")
-    cold = _with_sequence(cold, w)
-    if hot_ids:
-        both = cold.unionByName(_hot_sequence(orders.where(is_hot), cohort_cols.where(is_hot), hot_chunk_seconds, cold.columns))
-    else:
-        both = cold
-    return both.withColumn(
-        "cohort_month_index", months_since("order_month", "cohort_month").cast("int")
-    ).withColumn(
-        "days_since_prior_order",
-        F.coalesce(whole_days_between("_prev_ts", "order_timestamp"), F.lit(0)).cast("bigint"),
-    ).drop("_prev_ts")
-
-
-def _hot_sequence(orders: DataFrame, cohorts: DataFrame, chunk_seconds: int, columns: list[str]) -> DataFrame:
-    """Sequence hot customers' orders in time chunks, offset by the chunks before them."""
-    rows = orders.join(F.broadcast(cohorts), "customer_id", "inner").withColumn(
-        "_chunk", F.floor(epoch_micros("order_timestamp") / F.lit(chunk_seconds * 1_000_000))
-    )
-    wc = Window.partitionBy("customer_id", "_chunk").orderBy("order_timestamp", "order_id")
-    rows = _with_sequence(rows, wc)
-    chunks = rows.groupBy("customer_id", "_chunk").agg(
-        F.count(F.lit(1)).alias("_chunk_n"), F.max("order_timestamp").alias("_chunk_last")
+    spans = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", _span(seconds)).agg(
+        F.count(F.lit(1)).alias("_orders"), F.min("order_timestamp").alias("_first"), F.max("order_timestamp").alias("_last")
     )
-    wk = Window.partitionBy("customer_id").orderBy("_chunk")
-    chunks = chunks.select(
+    customer = Window.partitionBy("customer_id").orderBy("_span")
+    return spans.select(
         "customer_id",
-        "_chunk",
-        F.coalesce(F.sum("_chunk_n").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lag("_chunk_last").over(wk).alias("_before"),
+        "_span",
+        (F.sum("_orders").over(customer) - F.col("_orders")).alias("_earlier"),
+        F.lag("_last").over(customer).alias("_before"),
+        F.first("_first").over(customer).alias("first_order_timestamp"),
+    )
+
+
+def _numbered(orders: DataFrame, spans: DataFrame, seconds: int) -> DataFrame:
+    """Orders of the customers in ``spans`` with the cohort columns there, sequence and day gap."""
+    span = Window.partitionBy("customer_id", "_span").orderBy("order_timestamp", "order_id")
+    rows = orders.select("*", _span(seconds)).withColumns(
+        {"_place": F.row_number().over(span), "_prior": F.lag("order_timestamp").over(span)}
     )
-    return rows.join(chunks, ["customer_id", "_chunk"], "inner").select(
-        *[c for c in columns if c not in ("customer_order_sequence", "_prev_ts")],
-        (F.col("customer_order_sequence") + F.col("_offset")).cast("bigint").alias("customer_order_sequence"),
-        F.when(F.col("customer_order_sequence") == 1, F.col("_before")).otherwise(F.col("_prev_ts")).alias("_prev_ts"),
+    prior = F.coalesce("_prior", "_before")
+    return rows.join(spans, ["customer_id", "_span"]).withColumns(
+        {
+            "customer_order_sequence": (F.col("_earlier") + F.col("_place")).cast("bigint"),
+            "cohort_month_index": months_since("order_month", "cohort_month").cast("int"),
+            "days_since_prior_order": F.coalesce(whole_days_between(prior, "order_timestamp"), F.lit(0)).cast("bigint"),
+        }
     )
 
 
-def sequence_orders(orders: DataFrame, cohorts: DataFrame, **split) -> DataFrame:
+def sequence_orders(customers: DataFrame, orders: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """Order number per customer, months since cohort and whole days since the prior order.
 
     Orders are numbered by time, ties broken by ``order_id``; the first order
-    has a gap of 0. Orders of customers without a cohort drop out.
+    has a gap of 0. Orders of unknown customers drop out.
     """
-    return sequenced_orders(orders, cohorts, **split).select(
+    return customer_order_fact(customers, orders, span_seconds).select(
         "order_id",
         "customer_id",
         "cohort_month",
@@ -230,10 +162,45 @@ FACT_COLUMNS = [
 ]
 
 
-def order_fact(orders: DataFrame, cohorts: DataFrame, **split) -> DataFrame:
+def order_fact(orders: DataFrame, cohorts: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """Every cohort-assigned order with cohort, channel, sequence, gap and economics."""
-    seq = sequenced_orders(orders, cohorts, **split)
-    return seq.select(*[c for c in FACT_COLUMNS if c not in ("net_order_revenue", "gross_contribution_margin")], *economics_columns())
+    known = cohorts.select("customer_id", "cohort_month", "acquisition_channel_id", "is_paid_acquisition")
+    return _fact(_numbered(orders, order_spans(orders, span_seconds).join(known, "customer_id"), span_seconds))
+
+
+def customer_order_fact(customers: DataFrame, orders: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
+    """``order_fact`` of the staged customers' own cohorts, found in the same pass as the order numbers."""
+    return _fact(_numbered(orders, with_cohort(customers.join(order_spans(orders, span_seconds), "customer_id")), span_seconds))
+
+
+def _fact(numbered: DataFrame) -> DataFrame:
+    return numbered.select("*", *economics_columns()).select(*FACT_COLUMNS)
+
+
+MONEY_SUMS = {
+    "gross_order_value": "decimal(22,2)",
+    "discount_amount": "decimal(22,2)",
+    "refund_amount": "decimal(22,2)",
+    "cogs_amount": "decimal(22,2)",
+    "net_order_revenue": "decimal(23,2)",
+    "gross_contribution_margin": "decimal(24,2)",
+}
+
+
+def customer_months(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per staged customer and month with orders: the cohort, months since it, ``orders`` and sums of all money.
+
+    Orders are added up before they are shuffled, so a customer has one row a
+    month in the steps that follow, however many orders it placed.
+    """
+    months = orders.select("*", *economics_columns()).groupBy("customer_id", "order_month").agg(
+        F.min("order_timestamp").alias("_first"), F.count(F.lit(1)).alias("orders"), *(F.sum(c).alias(c) for c in MONEY_SUMS)
+    )
+    first = F.min("_first").over(Window.partitionBy("customer_id"))
+    buyers = months.withColumn("first_order_timestamp", first).drop("_first")
+    return with_cohort(customers.join(buyers, "customer_id")).withColumn(
+        "cohort_month_index", months_since("order_month", "cohort_month").cast("int")
+    )
 
 
 def channel_cac(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
@@ -246,20 +213,18 @@ def channel_cac(cohorts: DataFrame, spend: DataFrame) -> DataFrame:
     acquired = cohorts.groupBy("cohort_month", "acquisition_channel_id").agg(
         F.count_distinct("customer_id").alias("acquired_customers_count")
     )
-    monthly = spend.groupBy("spend_month", "acquisition_channel_id").agg(
+    return with_cac(acquired, spend).select(
+        "cohort_month", "acquisition_channel_id", "acquired_customers_count", "total_marketing_spend", "channel_cac"
+    )
+
+
+def with_cac(acquired: DataFrame, spend: DataFrame) -> DataFrame:
+    """Rows of a cohort month and channel with the spend on them, and its share of each of ``acquired_customers_count``."""
+    monthly = spend.groupBy(F.col("spend_month").alias("_month"), F.col("acquisition_channel_id").alias("_channel")).agg(
         F.sum("marketing_spend").alias("_spend")
-    ).withColumnRenamed("acquisition_channel_id", "_spend_channel")
-    joined = acquired.join(
-        monthly,
-        (acquired["cohort_month"] == monthly["spend_month"])
-        & (acquired["acquisition_channel_id"] == monthly["_spend_channel"]),
-        "left",
     )
-    total = F.coalesce(F.col("_spend"), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)")
-    return joined.select(
-        "cohort_month",
-        "acquisition_channel_id",
-        "acquired_customers_count",
-        total.alias("total_marketing_spend"),
-        ratio_half_up(total, count_decimal("acquired_customers_count"), 2).alias("channel_cac"),
+    same = (F.col("cohort_month") == F.col("_month")) & (F.col("acquisition_channel_id") == F.col("_channel"))
+    total = F.coalesce(F.col("_spend"), F.lit(0)).cast("decimal(22,2)")
+    return acquired.join(monthly, same, "left").withColumn("total_marketing_spend", total).drop("_month", "_channel", "_spend").withColumn(
+        "channel_cac", ratio_half_up("total_marketing_spend", count_decimal("acquired_customers_count"), 2)
     )

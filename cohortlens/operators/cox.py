@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -176,8 +177,23 @@ def _tie_sums_spark(
     return out
 
 
-def _evaluate(frame: DataFrame, beta: np.ndarray, p: int, efron: bool, driver_event_limit: int):
-    """Log partial likelihood, gradient and observed information at ``beta``."""
+class Likelihood(NamedTuple):
+    """The log partial likelihood at some coefficients, and its derivatives.
+
+    ``scores`` has a row for each distinct duration in ``t``: the covariates of
+    the ``d`` customers who churned then, less their expected values. These are
+    sums of Schoenfeld residuals, and add up to the gradient.
+    """
+
+    loglik: float
+    gradient: np.ndarray
+    information: np.ndarray
+    t: np.ndarray
+    d: np.ndarray
+    scores: np.ndarray
+
+
+def _evaluate(frame: DataFrame, beta: np.ndarray, p: int, efron: bool, driver_event_limit: int) -> Likelihood:
     m = _moments(frame, beta, p)
     r0 = np.cumsum(m["s0"])
     r1 = np.cumsum(m["s1"], axis=0)
@@ -190,7 +206,7 @@ def _evaluate(frame: DataFrame, beta: np.ndarray, p: int, efron: bool, driver_ev
     slog, s01, s11, s02, s12, s22 = (ts[:, i] for i in range(6))
     loglik = float(m["xeta"].sum() - slog.sum())
     e1 = m["e1"]
-    grad = (m["x"] - (r1 * s01[:, None] - e1 * s11[:, None])).sum(axis=0)
+    scores = m["x"] - (r1 * s01[:, None] - e1 * s11[:, None])
     info = (
         r2 * s01[:, None, None]
         - m["e2"] * s11[:, None, None]
@@ -198,7 +214,24 @@ def _evaluate(frame: DataFrame, beta: np.ndarray, p: int, efron: bool, driver_ev
         + (np.einsum("tj,tk->tjk", r1, e1) + np.einsum("tj,tk->tjk", e1, r1)) * s12[:, None, None]
         - np.einsum("tj,tk->tjk", e1, e1) * s22[:, None, None]
     ).sum(axis=0)
-    return loglik, grad, info, float(d.sum())
+    return Likelihood(loglik, scores.sum(axis=0), info, m["t"], d, scores)
+
+
+class Fit(NamedTuple):
+    """The maximum over scaled covariates: coefficients, their covariance, the covariates' scales and the likelihood there."""
+
+    beta: np.ndarray
+    covariance: np.ndarray
+    scale: np.ndarray
+    at: Likelihood
+
+    @property
+    def coef(self) -> np.ndarray:
+        return self.beta / self.scale
+
+    @property
+    def se(self) -> np.ndarray:
+        return np.sqrt(np.diag(self.covariance)) / self.scale
 
 
 def fit_cox(
@@ -212,8 +245,8 @@ def fit_cox(
     max_iter: int = 60,
     max_abs_coef: float = 30.0,
     driver_event_limit: int = DRIVER_EVENT_LIMIT,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and standard errors in original units.
+) -> Fit:
+    """The coefficients that maximize the partial likelihood.
 
     ``rows`` is read once per Newton step, so it should be materialized
     (``model_rows`` does that).
@@ -239,36 +272,34 @@ def fit_cox(
     )
     efron = ties == "efron"
     beta = np.zeros(p)
-    loglik, grad, info, events = _evaluate(frame, beta, p, efron, driver_event_limit)
-    if events <= 0:
+    best = _evaluate(frame, beta, p, efron, driver_event_limit)
+    if best.d.sum() <= 0:
         raise CoxFitError("no events: the partial likelihood has no maximum")
     for _ in range(max_iter):
-        if not np.all(np.isfinite(info)) or np.linalg.cond(info) > 1e12:
+        if not np.all(np.isfinite(best.information)) or np.linalg.cond(best.information) > 1e12:
             raise CoxFitError("singular information matrix")
-        step = np.linalg.solve(info, grad)
+        step = np.linalg.solve(best.information, best.gradient)
         # Newton decrement: the likelihood gain a full step would bring.
-        if float(grad @ step) / 2 <= tol * tol:
+        if float(best.gradient @ step) / 2 <= tol * tol:
             break
         scale = 1.0
         while True:
             trial = beta + scale * step
-            t_loglik, t_grad, t_info, _ = _evaluate(frame, trial, p, efron, driver_event_limit)
-            if t_loglik >= loglik - 1e-12 * max(1.0, abs(loglik)) or scale < 1e-6:
+            found = _evaluate(frame, trial, p, efron, driver_event_limit)
+            if found.loglik >= best.loglik - 1e-12 * max(1.0, abs(best.loglik)) or scale < 1e-6:
                 break
             scale /= 2
         moved = np.max(np.abs(trial - beta))
-        beta, loglik, grad, info = trial, t_loglik, t_grad, t_info
+        beta, best = trial, found
         if np.max(np.abs(beta)) > max_abs_coef:
             raise CoxFitError("a coefficient diverges: the partial likelihood has no finite maximum")
         if moved < tol:
             break
     else:
         raise CoxFitError("Newton iterations did not converge")
-    if np.linalg.cond(info) > 1e12:
+    if np.linalg.cond(best.information) > 1e12:
         raise CoxFitError("singular information matrix")
-    cov = np.linalg.inv(info)
-    se = np.sqrt(np.diag(cov))
-    return beta / sd, se / sd
+    return Fit(beta, np.linalg.inv(best.information), sd, best)
 
 
 SUMMARY_SCHEMA = StructType(
@@ -323,8 +354,38 @@ def cox_ph(
     """
     rows = rows if rows is not None else model_rows(survival, channels, numeric, categorical)
     names, cols, _ = design(rows, numeric, categorical)
-    coef, se = fit_cox(rows, names, cols, ties=ties, driver_event_limit=driver_event_limit)
-    return _summary(rows.sparkSession, names, coef, se)
+    fit = fit_cox(rows, names, cols, ties=ties, driver_event_limit=driver_event_limit)
+    return _summary(rows.sparkSession, names, fit.coef, fit.se)
+
+
+def proportionality_check(
+    survival: DataFrame, channels: DataFrame, numeric: Sequence[str] = NUMERIC, categorical: str = CATEGORICAL
+) -> DataFrame:
+    """Whether each covariate's effect on churn changes with time, which the model assumes it does not.
+
+    One row per covariate of ``cox_ph``: the slope of its scaled Schoenfeld
+    residuals over the months, which is how much its coefficient seems to grow
+    each month, and a chi-square test of no slope. Both are NULL if all who
+    churned did so at the same duration. Residuals are only needed as sums per
+    duration, which the fit already has. Fails when the model has no fit.
+    """
+    rows = model_rows(survival, channels, numeric, categorical)
+    names, cols, _ = design(rows, numeric, categorical)
+    fit = fit_cox(rows, names, cols)
+    t, d = fit.at.t, fit.at.d
+    events = float(d.sum())
+    since = t - (d * t).sum() / events
+    spread = float((d * since * since).sum()) if np.count_nonzero(d) > 1 else 0.0
+    slopes = events * fit.covariance @ (since @ fit.at.scores) / fit.scale
+    variances = events * fit.se**2
+    out = []
+    for name, slope, variance in zip(names, slopes, variances, strict=True):
+        if spread > 0:
+            chi = float(slope**2 / (variance * spread))
+            out.append((name, int(events), float(slope / spread), chi, math.erfc(math.sqrt(chi / 2))))
+        else:
+            out.append((name, int(events), None, None, None))
+    return rows.sparkSession.createDataFrame(out, "covariate string, events bigint, trend_per_month double, chi_square double, p double")
 
 
 def cox_risk_scores(

@@ -1,8 +1,8 @@
 """Per-customer lifetime and the right-censored survival mart.
 
-Everything here is a per-customer aggregate of the order fact. A hot account
-does not skew these steps: ``groupBy`` aggregates partially on the map side,
-so each task ships at most one partial row per customer.
+Everything here comes from ``customer_lives``, one pass over the orders. A hot
+account does not skew it: ``groupBy`` aggregates partially on the map side, so
+each task ships at most one partial row per customer.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import count_decimal, ratio_half_up
 from ..functions.timefns import MICROS_PER_DAY, micros_between
+from .cohorts import economics_columns, with_cohort
 
 STUDY_CUTOFF = "2025-12-31 23:59:59"
 INACTIVITY_DAYS = 90
@@ -22,14 +23,35 @@ SINGLE_ORDER_DAYS = 30
 DAYS_PER_MONTH = Decimal("30.4375")
 
 
-def customer_lifetime(cohorts: DataFrame, fact: DataFrame) -> DataFrame:
-    """First and last order time, order count and total margin per cohort customer."""
-    per = fact.groupBy("customer_id").agg(
+def customer_lives(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per staged customer with orders: its cohort, its first order, and totals of all its orders.
+
+    ``first_order_margin`` and the covariates are those of the first order by
+    time and order id. ``orders_with_margin`` counts the orders that
+    ``lifetime_margin_total`` adds up; those with an unknown amount have none.
+    """
+    margin = "gross_contribution_margin"
+    first = F.min(F.struct("order_timestamp", "order_id", "gross_order_value", "discount_amount", margin))
+    lives = orders.select("*", *economics_columns()).groupBy("customer_id").agg(
+        first.alias("_first"),
         F.max("order_timestamp").alias("last_order_timestamp"),
         F.count(F.lit(1)).alias("lifetime_orders_count"),
-        F.sum("gross_contribution_margin").alias("lifetime_margin_total"),
+        F.count(margin).alias("orders_with_margin"),
+        F.sum(margin).cast("decimal(24,2)").alias("lifetime_margin_total"),
     )
-    return cohorts.join(per, "customer_id", "inner").select(
+    lives = lives.select(
+        "*",
+        F.col("_first.order_timestamp").alias("first_order_timestamp"),
+        F.col(f"_first.{margin}").alias("first_order_margin"),
+        F.col("_first.gross_order_value").alias("m0_gross_order_value"),
+        ratio_half_up("_first.discount_amount", "_first.gross_order_value", 4).alias("m0_discount_share"),
+    )
+    return with_cohort(customers.join(lives.drop("_first"), "customer_id"))
+
+
+def customer_lifetime(lives: DataFrame) -> DataFrame:
+    """First and last order time, order count and total margin per cohort customer."""
+    return lives.select(
         "customer_id",
         "acquisition_channel_id",
         "is_paid_acquisition",
@@ -37,21 +59,16 @@ def customer_lifetime(cohorts: DataFrame, fact: DataFrame) -> DataFrame:
         "first_order_timestamp",
         "last_order_timestamp",
         "lifetime_orders_count",
-        F.col("lifetime_margin_total").cast("decimal(24,2)").alias("lifetime_margin_total"),
+        "lifetime_margin_total",
     )
 
 
-def first_order_covariates(fact: DataFrame) -> DataFrame:
+def first_order_covariates(lives: DataFrame) -> DataFrame:
     """Basket value and discount share of each customer's first order.
 
     The share is NULL when the discount is NULL or the staged gross is 0.00.
     """
-    first = fact.where(F.col("customer_order_sequence") == 1)
-    return first.select(
-        "customer_id",
-        F.col("gross_order_value").alias("m0_gross_order_value"),
-        ratio_half_up("discount_amount", "gross_order_value", 4).alias("m0_discount_share"),
-    )
+    return lives.select("customer_id", "m0_gross_order_value", "m0_discount_share")
 
 
 def observed_duration(span_micros: F.Column) -> F.Column:
@@ -62,8 +79,7 @@ def observed_duration(span_micros: F.Column) -> F.Column:
 
 
 def survival_input(
-    cohorts: DataFrame,
-    fact: DataFrame,
+    lives: DataFrame,
     cutoff: str = STUDY_CUTOFF,
     inactivity_days: int = INACTIVITY_DAYS,
     single_order_days: int = SINGLE_ORDER_DAYS,
@@ -75,15 +91,13 @@ def survival_input(
     strictly more than ``inactivity_days`` after the last order, so orders after
     the cutoff keep a customer active.
     """
-    life = customer_lifetime(cohorts, fact)
-    cov = first_order_covariates(fact)
     span = F.when(
         F.col("lifetime_orders_count") > 1,
         micros_between("first_order_timestamp", "last_order_timestamp"),
     ).otherwise(F.lit(single_order_days * MICROS_PER_DAY))
     cut = F.lit(cutoff).cast("timestamp_ntz")
     churned = micros_between("last_order_timestamp", cut) > F.lit(inactivity_days * MICROS_PER_DAY)
-    return life.join(cov, "customer_id", "inner").select(
+    return lives.select(
         "customer_id",
         "acquisition_channel_id",
         "is_paid_acquisition",

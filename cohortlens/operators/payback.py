@@ -1,8 +1,8 @@
 """Cohort activity, retention, cumulative margin LTV and the payback mart.
 
 All of these work on cohort cells (cohort month x segment x months since
-acquisition), which are aggregated from the order fact with partial
-aggregation, so the windows here only ever see a few hundred rows per cohort.
+acquisition), which are aggregated from one row per customer and month, so the
+windows here only ever see a few hundred rows per cohort.
 Segment columns default to the acquisition channel; a NULL segment value is
 its own group, so the joins between cells use null-safe equality.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import count_decimal, double_as_cents_decimal, ratio_half_up
+from .cohorts import MONEY_SUMS, with_cac
 
 BY = ("acquisition_channel_id",)
 
@@ -47,30 +48,31 @@ def status_rule(ltv: F.Column, cac: F.Column) -> F.Column:
     )
 
 
-def cohort_activity(fact: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Distinct buyers, orders and money sums per cohort cell with at least one order."""
-    keys = ["cohort_month", *by, "cohort_month_index"]
-    return fact.groupBy(*keys).agg(
-        F.count_distinct("customer_id").alias("active_retained_customers"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("gross_order_value").alias("period_gross_revenue"),
-        F.sum("discount_amount").alias("period_discounts"),
-        F.sum("refund_amount").alias("period_refunds"),
-        F.sum("cogs_amount").alias("period_cogs"),
-        F.sum("net_order_revenue").alias("period_net_revenue"),
-        F.sum("gross_contribution_margin").alias("period_net_margin"),
+def cohort_activity(months: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Distinct buyers, orders and money sums per cohort cell with at least one order, from ``customer_months``."""
+    money = {
+        "period_gross_revenue": "gross_order_value",
+        "period_discounts": "discount_amount",
+        "period_refunds": "refund_amount",
+        "period_cogs": "cogs_amount",
+        "period_net_revenue": "net_order_revenue",
+        "period_net_margin": "gross_contribution_margin",
+    }
+    return months.groupBy("cohort_month", *by, "cohort_month_index").agg(
+        F.count(F.lit(1)).alias("active_retained_customers"),
+        F.sum("orders").alias("total_orders"),
+        *(F.sum(c).cast(MONEY_SUMS[c]).alias(name) for name, c in money.items()),
     )
 
 
-def cohort_sizes(cohorts: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    return cohorts.groupBy("cohort_month", *by).agg(
-        F.count_distinct("customer_id").alias("cohort_starting_customers")
-    )
+def _customers(by: Sequence[str]) -> F.Column:
+    """Customers of a cohort: those active in its first month, in which all of them placed an order."""
+    first = F.when(F.col("cohort_month_index") == 0, F.col("active_retained_customers"))
+    return F.sum(first).over(Window.partitionBy("cohort_month", *by))
 
 
-def _retention_cells(cohorts: DataFrame, activity: DataFrame, by: Sequence[str]) -> DataFrame:
-    cells = null_safe_join(activity, cohort_sizes(cohorts, by), ["cohort_month", *by])
-    return cells.withColumn(
+def _retention_cells(activity: DataFrame, by: Sequence[str]) -> DataFrame:
+    return activity.withColumn("cohort_starting_customers", _customers(by)).withColumn(
         "retention_rate",
         ratio_half_up(
             count_decimal("active_retained_customers"), count_decimal("cohort_starting_customers"), 4
@@ -78,9 +80,9 @@ def _retention_cells(cohorts: DataFrame, activity: DataFrame, by: Sequence[str])
     )
 
 
-def cohort_retention(cohorts: DataFrame, activity: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def cohort_retention(activity: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Retention rate of every cohort cell that has activity (empty months are absent)."""
-    return _retention_cells(cohorts, activity, by).select(
+    return _retention_cells(activity, by).select(
         "cohort_month",
         *by,
         "cohort_month_index",
@@ -106,9 +108,9 @@ def _with_cumulative(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def cumulative_ltv(cohorts: DataFrame, activity: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def cumulative_ltv(activity: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Running margin and margin LTV per acquired customer along each cohort's months."""
-    cells = _with_cumulative(_retention_cells(cohorts, activity, by), by)
+    cells = _with_cumulative(_retention_cells(activity, by), by)
     return cells.select(
         "cohort_month",
         *by,
@@ -137,19 +139,16 @@ PAYBACK_COLUMNS = [
 ]
 
 
-def cohort_payback(
-    cohorts: DataFrame, fact: DataFrame, cac: DataFrame, by: Sequence[str] = BY
-) -> DataFrame:
+def cohort_payback(activity: DataFrame, spend: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """The payback mart: retention, cumulative LTV, CAC, capital recovered, ratio, status.
 
-    ``cac`` is the output of ``channel_cac``; segments it does not have, such as
-    the country, share the cost of their channel. A
-    cohort with no CAC row is treated as CAC 0, like a paid cohort without spend.
+    ``activity`` has the cells of ``cohort_activity`` by the same segments, one
+    of which is the channel; the others, such as the country, share the cost of
+    their channel. A paid cohort without spend has a CAC of 0.
     """
-    cells = _with_cumulative(_retention_cells(cohorts, cohort_activity(fact, by), by), by)
-    cac_keys = ["cohort_month", *(c for c in by if c in cac.columns)]
-    out = null_safe_join(cells, cac.select(*cac_keys, "channel_cac"), cac_keys, "left")
-    cac_d = double_as_cents_decimal(F.coalesce(F.col("channel_cac"), F.lit(0.0)))
+    cells = _with_cumulative(_retention_cells(activity, by), by)
+    out = with_cac(cells.withColumn("acquired_customers_count", _customers(["acquisition_channel_id"])), spend)
+    cac_d = double_as_cents_decimal("channel_cac")
     ltv_d = double_as_cents_decimal("cumulative_margin_ltv")
     cost = F.round(count_decimal("cohort_starting_customers") * cac_d, 2)
     out = out.select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.joins import with_parameter_rows
 from ..functions.numeric import exact_quotient, round_half_even_exact
+from .cohorts import with_cac
 from .payback import null_safe_join, status_rule
 
 BY = ("acquisition_channel_id",)
@@ -249,52 +250,57 @@ def dcf_scenarios(
     )
 
 
-def segment_economics(fact: DataFrame, cac: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+_MARGINS = ("_m0_sum", "_m0_n", "_rep_sum", "_rep_n")
+
+
+def _margin_sums() -> list[F.Column]:
+    """Sums and counts of the margins of first and of repeat orders, over ``customer_lives``."""
+    first = F.col("first_order_margin")
+    repeat = F.col("lifetime_margin_total") - F.coalesce(first, F.lit(0))
+    counted = F.when(first.isNull(), 0).otherwise(1)
+    columns = (F.sum(first), F.count(first), F.sum(repeat), F.sum(F.col("orders_with_margin") - counted))
+    return [c.alias(name) for c, name in zip(columns, _MARGINS, strict=True)]
+
+
+def _mean_margins() -> list[F.Column]:
+    mean = lambda total, n: exact_quotient(total, n).cast("double")
+    return [mean("_m0_sum", "_m0_n").alias("m0"), F.coalesce(mean("_rep_sum", "_rep_n"), F.lit(0.0)).alias("aov_margin")]
+
+
+def segment_margins(lives: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Mean first-order margin ``m0`` and mean repeat-order margin ``aov_margin`` (0 without any) per segment."""
+    return lives.groupBy(*by).agg(*_margin_sums()).select(*by, *_mean_margins())
+
+
+def segment_economics(lives: DataFrame, spend: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Mean first-order margin, mean repeat-order margin and blended CAC per segment.
 
     Means are exact decimal quotients turned into doubles; blended CAC is
     total matched spend over total acquired customers of the segment.
     """
-    seq = F.col("customer_order_sequence")
-    m = F.col("gross_contribution_margin")
-    margins = fact.groupBy(*by).agg(
-        F.sum(F.when(seq == 1, m)).alias("_m0_sum"),
-        F.count(F.when(seq == 1, m)).alias("_m0_n"),
-        F.sum(F.when(seq > 1, m)).alias("_rep_sum"),
-        F.count(F.when(seq > 1, m)).alias("_rep_n"),
-    )
-    spend = cac.groupBy(*by).agg(
-        F.sum("total_marketing_spend").alias("_spend"),
-        F.sum("acquired_customers_count").alias("_acquired"),
-    )
-    out = null_safe_join(margins, spend, list(by), "left")
-
-    def quotient(a, b):
-        return exact_quotient(a, b).cast("double")
-
-    return out.select(
-        *by,
-        quotient("_m0_sum", "_m0_n").alias("m0"),
-        F.coalesce(quotient("_rep_sum", "_rep_n"), F.lit(0.0)).alias("aov_margin"),
-        quotient("_spend", "_acquired").alias("cac"),
+    cohorts = lives.groupBy("cohort_month", *by).agg(*_margin_sums(), F.count(F.lit(1)).alias("acquired_customers_count"))
+    totals = with_cac(cohorts, spend).groupBy(*by).agg(
+        *(F.sum(c).alias(c) for c in (*_MARGINS, "total_marketing_spend", "acquired_customers_count"))
     )
+    cac = exact_quotient("total_marketing_spend", "acquired_customers_count").cast("double")
+    return totals.select(*by, *_mean_margins(), cac.alias("cac"))
 
 
 def empirical_dcf_ltv(
-    fact: DataFrame,
+    months: DataFrame,
     curves: DataFrame,
     by: Sequence[str] = BY,
     annual_wacc: float = ANNUAL_WACC,
 ) -> DataFrame:
-    """Discounted LTV from observed mean margin by month index and a survival curve.
+    """Discounted LTV from observed mean margin by month index (of ``customer_months``) and a survival curve.
 
     ``curves`` holds unrounded (segment, tenure_month_t, survival_probability_s_t)
     rows, such as Kaplan-Meier curves. The mean margin of month t is the margin
     of orders in month index t over distinct buyers in it, across all cohorts.
     """
-    cells = fact.groupBy(*by, "cohort_month_index").agg(
+    cells = months.groupBy(*by, "cohort_month_index").agg(
         F.sum("gross_contribution_margin").alias("_margin"),
-        F.count_distinct("customer_id").alias("_buyers"),
+        F.count(F.lit(1)).alias("_buyers"),
     ).withColumnRenamed("cohort_month_index", "forecast_month_t")
     grid = curves.select(
         *by,
@@ -374,25 +380,34 @@ def fitted_curves(fit: DataFrame, by: Sequence[str] = BY, horizon: int = HORIZON
     return round_curve(out, by) if rounded else out
 
 
-def data_driven_ltv(
+def fitted_dcf_ltv(
     fit: DataFrame,
     economics: DataFrame,
     by: Sequence[str] = BY,
     horizon: int = HORIZON,
     annual_wacc: float = ANNUAL_WACC,
 ) -> DataFrame:
-    """Channel summary of the DCF projection with fitted survival and measured economics.
+    """The DCF LTV mart with fitted survival and measured economics, for segments that have both.
 
-    Segments present in both inputs are kept; a missing CAC counts as 0.
+    A missing CAC counts as 0.
     """
     econ = economics.select(*by, "m0", "aov_margin", F.coalesce(F.col("cac"), F.lit(0.0)).alias("cac"))
-    fitted = fit.join(econ.select(*by), list(by), "left_semi")
-    curves = fitted_curves(fitted, by, horizon, rounded=False)
-    return channel_summary(dcf_ltv(curves, econ, by, annual_wacc), by, horizon)
+    return dcf_ltv(fitted_curves(fit, by, horizon, rounded=False), econ, by, annual_wacc)
+
+
+def data_driven_ltv(
+    fit: DataFrame,
+    economics: DataFrame,
+    by: Sequence[str] = BY,
+    horizon: int = HORIZON,
+    annual_wacc: float = ANNUAL_WACC,
+) -> DataFrame:
+    """Channel summary of the DCF projection with fitted survival and measured economics."""
+    return channel_summary(fitted_dcf_ltv(fit, economics, by, horizon, annual_wacc), by, horizon)
 
 
 def budget_response(
-    fact: DataFrame,
+    lives: DataFrame,
     spend: DataFrame,
     multipliers: DataFrame,
     by: Sequence[str] = BY,
@@ -404,9 +419,9 @@ def budget_response(
     are NULL when the base spend is 0, and the return also when spend is unchanged.
     """
     base = (
-        fact.where(F.col(by[0]).isNotNull())
+        lives.where(F.col(by[0]).isNotNull())
         .groupBy(*by)
-        .agg(F.sum("gross_contribution_margin").cast("double").alias("base_margin"))
+        .agg(F.sum("lifetime_margin_total").cast("double").alias("base_margin"))
     )
     spent = spend.groupBy(*by).agg(F.sum("marketing_spend").alias("_spend"))
     rows = base.join(spent, list(by), "left").withColumn(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cohorts as co
 from ..operators import cox
+from ..operators import forecast as fc
 from ..operators import lifetime as lt
 from ..operators import payback as pb
 from ..operators import projection as pj
@@ -24,7 +25,7 @@ from ..sources.readers import read_raw_orders as _read_raw_orders
 from ..sources.readers import table_path
 from . import jobs
 from .models import Models
-from .workspace import scratch_path
+from .workspace import durable, scratch_path
 
 
 def models(spark: SparkSession, folder: str) -> Models:
@@ -55,7 +56,7 @@ def assign_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_orders(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return co.sequence_orders(m.stg_orders, m.cohorts)
+    return co.sequence_orders(m.stg_customers, m.stg_orders)
 
 
 def order_economics(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,12 +78,12 @@ def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pb.cohort_retention(m.cohorts, m.activity)
+    return pb.cohort_retention(m.activity)
 
 
 def cumulative_ltv(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pb.cumulative_ltv(m.cohorts, m.activity)
+    return pb.cumulative_ltv(m.activity)
 
 
 def cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,12 +96,13 @@ def cohort_payback_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pb.approx_cohort_retention(m.cohorts, m.fact)
+    return pb.approx_cohort_retention(m.cohorts, co.cohort_orders(m.stg_orders, m.cohorts))
 
 
 def cohort_payback_by_country(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pb.cohort_payback(m.cohorts, co.cohort_orders(m.stg_orders, m.cohorts), m.cac, by=("acquisition_channel_id", "country_code"))
+    by = ("acquisition_channel_id", "country_code")
+    return pb.cohort_payback(pb.cohort_activity(m.months, by), m.stg_channel_spend, by)
 
 
 # change over time
@@ -122,7 +124,7 @@ def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_order_covariates(spark: SparkSession, folder: str) -> DataFrame:
-    return lt.first_order_covariates(models(spark, folder).fact)
+    return lt.first_order_covariates(models(spark, folder).lives)
 
 
 def survival_input(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +153,11 @@ def cox_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     return cox.cox_risk_scores(m.survival, m.acquisition_channels)
 
 
+def cox_proportionality_check(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return cox.proportionality_check(m.survival, m.acquisition_channels)
+
+
 def _fit(m: Models) -> DataFrame:
     return wb.fit_weibull(sv.restrict_to_dimension(m.survival, m.acquisition_channels))
 
@@ -187,39 +194,59 @@ def dcf_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_economics(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pj.segment_economics(m.fact, m.cac)
+    return pj.segment_economics(m.lives, m.stg_channel_spend)
 
 
 def empirical_dcf_ltv(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pj.empirical_dcf_ltv(m.fact, sv.km_survival_curves(m.survival, rounded=False))
+    return pj.empirical_dcf_ltv(m.months, sv.km_survival_curves(m.survival, rounded=False))
 
 
 def km_ltv_summary(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    empirical = pj.empirical_dcf_ltv(m.fact, sv.km_survival_curves(m.survival, rounded=False))
-    return pj.km_ltv_summary(empirical, pj.segment_economics(m.fact, m.cac))
+    empirical = pj.empirical_dcf_ltv(m.months, sv.km_survival_curves(m.survival, rounded=False))
+    return pj.km_ltv_summary(empirical, pj.segment_economics(m.lives, m.stg_channel_spend))
 
 
 def data_driven_ltv(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pj.data_driven_ltv(_fit(m), pj.segment_economics(m.fact, m.cac))
+    return pj.data_driven_ltv(_fit(m), pj.segment_economics(m.lives, m.stg_channel_spend))
+
+
+def customer_future_value(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    lives = durable(m.lives)
+    survival = lt.survival_input(lives)
+    fit = wb.fit_weibull(sv.restrict_to_dimension(survival, m.acquisition_channels))
+    return fc.customer_future_value(survival, fit, pj.segment_margins(lives))
+
+
+FORECAST_MADE = "2024-12-31 23:59:59"
+TEST_COHORTS = ("2025-01-01", "2025-06-01")
+
+
+def backtest_ltv_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    lives = durable(fc.lives_known_at(m.stg_customers, m.raw_orders, FORECAST_MADE))
+    survival = lt.survival_input(lives, FORECAST_MADE)
+    fit = wb.fit_weibull(sv.restrict_to_dimension(survival, m.acquisition_channels))
+    return fc.compare_forecast(fit, pj.segment_margins(lives), m.months, *TEST_COHORTS)
 
 
 def budget_response(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return pj.budget_response(m.fact, m.stg_channel_spend, m.budget_scenarios)
+    return pj.budget_response(m.lives, m.stg_channel_spend, m.budget_scenarios)
 
 
 # reporting
 def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return rp.retention_matrix(pb.cohort_retention(m.cohorts, m.activity))
+    return rp.retention_matrix(pb.cohort_retention(m.activity))
 
 
 def margin_ltv_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
-    return rp.margin_ltv_matrix(pb.cumulative_ltv(m.cohorts, m.activity))
+    return rp.margin_ltv_matrix(pb.cumulative_ltv(m.activity))
 
 
 def monthly_unit_economics(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,6 +339,10 @@ def build_survival_projection(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.build_survival_projection(spark, params, scratch_path(spark, "projection-marts"))
 
 
+def build_survival_marts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.build_survival_marts(spark, folder, scratch_path(spark, "survival-marts"))
+
+
 def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_marts(spark, folder, scratch_path(spark, "exports"))
 

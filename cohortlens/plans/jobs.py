@@ -1,8 +1,8 @@
 """Batch jobs: build, check and publish the marts; exports; incremental merge.
 
 Jobs read the raw tables with declared schemas, build the models lazily, and
-materialize the order fact once (a reliable checkpoint when the session has a
-shared checkpoint folder) because several outputs read it. Outputs replace
+materialize the staged orders once (a reliable checkpoint when the session has a
+shared checkpoint folder) because several outputs read them. Outputs replace
 earlier ones of the same name, so a rerun on the same input leaves the same
 files.
 """
@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators import cohorts as co
+from ..operators import cox
 from ..operators import lifetime as lt
 from ..operators import payback as pb
 from ..operators import projection as pj
 from ..operators import quality as qa
 from ..operators import staging as st
+from ..operators import survival as sv
+from ..operators import weibull as wb
 from ..sources.readers import read_table
+from ..sources.releases import publish, read_published
 from ..sources.writers import read_csv_export, write_csv_export, write_partitioned
 from .workspace import durable, scratch_path
 
@@ -30,21 +34,19 @@ SURVIVAL_MART = "mart_customer_survival_input"
 FACT_EXPORT = "fact_order_transactions"
 CURVES_MART = "mart_survival_curves"
 DCF_MART = "mart_dcf_ltv_projections"
+COX_MART = "mart_cox_hazard_summary"
 
 
 class CohortMarts:
     """Payback mart, survival mart and order fact of one set of raw inputs."""
 
-    def __init__(self, raw_customers: DataFrame, raw_orders: DataFrame, raw_spend: DataFrame, **split):
+    def __init__(self, raw_customers: DataFrame, raw_orders: DataFrame, raw_spend: DataFrame):
         self.customers = st.stage_customers(raw_customers)
         self.orders = durable(st.stage_orders(raw_orders))
         self.spend = st.stage_channel_spend(raw_spend)
-        self.cohorts = durable(co.assign_cohorts(self.customers, self.orders))
-        split = {"hot_candidates": raw_orders, **split}
-        self.fact = durable(co.order_fact(self.orders, self.cohorts, **split))
-        self.cac = co.channel_cac(self.cohorts, self.spend)
-        self.payback = pb.cohort_payback(self.cohorts, self.fact, self.cac)
-        self.survival = lt.survival_input(self.cohorts, self.fact)
+        self.fact = co.customer_order_fact(self.customers, self.orders)
+        self.payback = pb.cohort_payback(pb.cohort_activity(co.customer_months(self.customers, self.orders)), self.spend)
+        self.survival = lt.survival_input(lt.customer_lives(self.customers, self.orders))
 
     def outputs(self) -> dict[str, DataFrame]:
         return {PAYBACK_MART: self.payback, SURVIVAL_MART: self.survival, FACT_EXPORT: self.fact}
@@ -83,6 +85,29 @@ def build_survival_projection(spark: SparkSession, params: DataFrame, output: st
     return read_csv_export(spark, os.path.join(output, DCF_MART), dcf.schema)
 
 
+def build_survival_marts(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Raw inputs to survival curves, Cox summary and DCF projection, all measured; returns the projection as published.
+
+    The orders are read once. Fits and checks come first: if one fails, nothing
+    is written. The three marts are then published together under ``output``
+    (see ``sources.releases``).
+    """
+    raw_customers, raw_orders, raw_spend = read_raw_inputs(spark, folder)
+    channels = read_table(spark, folder, "acquisition_channels")
+    lives = durable(lt.customer_lives(st.stage_customers(raw_customers), st.stage_orders(raw_orders)))
+    survival = lt.survival_input(lives)
+    fit = wb.fit_weibull(sv.restrict_to_dimension(survival, channels))
+    marts = {
+        CURVES_MART: sv.km_survival_curves(survival),
+        COX_MART: cox.cox_ph(survival, channels),
+        DCF_MART: pj.fitted_dcf_ltv(fit, pj.segment_economics(lives, st.stage_channel_spend(raw_spend))),
+    }
+    for curves in (marts[CURVES_MART], pj.fitted_curves(fit)):
+        qa.assert_clean(qa.check_projection(curves, marts[DCF_MART]))
+    publish(marts, output)
+    return read_published(spark, output, DCF_MART)
+
+
 def export_marts(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write the three exports and report the rows each one holds when read back."""
     marts = CohortMarts(*read_raw_inputs(spark, folder))
@@ -112,8 +137,6 @@ def register_views(raw_customers: DataFrame, raw_orders: DataFrame, raw_spend: D
     orders = st.stage_orders(raw_orders)
     spend = st.stage_channel_spend(raw_spend)
     cohorts = co.assign_cohorts(customers, orders)
-    fact = co.order_fact(orders, cohorts)
-    cac = co.channel_cac(cohorts, spend)
     models = dict(
         zip(
             MODEL_VIEWS,
@@ -122,10 +145,10 @@ def register_views(raw_customers: DataFrame, raw_orders: DataFrame, raw_spend: D
                 orders,
                 spend,
                 cohorts,
-                fact,
-                cac,
-                pb.cohort_payback(cohorts, fact, cac),
-                lt.survival_input(cohorts, fact),
+                co.customer_order_fact(customers, orders),
+                co.channel_cac(cohorts, spend),
+                pb.cohort_payback(pb.cohort_activity(co.customer_months(customers, orders)), spend),
+                lt.survival_input(lt.customer_lives(customers, orders)),
             ),
         )
     )

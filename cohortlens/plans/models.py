@@ -23,18 +23,15 @@ from .workspace import shared
 class Models:
     """Lazily built models over the tables in ``folder``.
 
-    ``split`` passes the hot-customer settings to order sequencing
-    (``hot_customer_rows``, ``max_hot_customers``, ``hot_chunk_seconds``,
-    ``hot_sample_fraction``). With ``write_layers`` the staged orders, cohorts
-    and order fact are written to the shared checkpoint folder when first read,
-    instead of being computed in every branch of a plan that reads them.
+    With ``write_layers`` the staged orders, cohorts, lives and order fact are
+    written to the shared checkpoint folder when first read, instead of being
+    computed in every branch of a plan that reads them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, write_layers: bool = False, **split):
+    def __init__(self, spark: SparkSession, folder: str, write_layers: bool = False):
         self.spark = spark
         self.folder = folder
         self.write_layers = write_layers
-        self.split = split
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         return shared(df, name) if self.write_layers else df
@@ -91,8 +88,15 @@ class Models:
 
     @cached_property
     def fact(self) -> DataFrame:
-        split = {"hot_candidates": self.raw_orders, **self.split}
-        return self._shared(co.order_fact(self.stg_orders, self.cohorts, **split), "order-fact")
+        return self._shared(co.customer_order_fact(self.stg_customers, self.stg_orders), "order-fact")
+
+    @cached_property
+    def months(self) -> DataFrame:
+        return co.customer_months(self.stg_customers, self.stg_orders)
+
+    @cached_property
+    def lives(self) -> DataFrame:
+        return self._shared(lt.customer_lives(self.stg_customers, self.stg_orders), "lives")
 
     @cached_property
     def cac(self) -> DataFrame:
@@ -101,16 +105,16 @@ class Models:
     # marts
     @cached_property
     def activity(self) -> DataFrame:
-        return pb.cohort_activity(self.fact)
+        return pb.cohort_activity(self.months)
 
     @cached_property
     def payback(self) -> DataFrame:
-        return pb.cohort_payback(self.cohorts, self.fact, self.cac)
+        return pb.cohort_payback(self.activity, self.stg_channel_spend)
 
     @cached_property
     def lifetime(self) -> DataFrame:
-        return lt.customer_lifetime(self.cohorts, self.fact)
+        return lt.customer_lifetime(self.lives)
 
     @cached_property
     def survival(self) -> DataFrame:
-        return lt.survival_input(self.cohorts, self.fact)
+        return lt.survival_input(self.lives)

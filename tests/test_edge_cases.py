@@ -67,8 +67,8 @@ def built(spark):
         "raw_orders": spark.createDataFrame(ORDERS, RAW_ORDERS),
         "customers": customers,
         "fact": fact,
-        "payback": pb.cohort_payback(cohorts, fact, cac),
-        "survival": lt.survival_input(cohorts, fact),
+        "payback": pb.cohort_payback(pb.cohort_activity(co.customer_months(customers, orders)), spend),
+        "survival": lt.survival_input(lt.customer_lives(customers, orders)),
     }
 
 

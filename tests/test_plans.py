@@ -30,3 +30,9 @@ def test_order_scan_reads_only_needed_columns(spark, tiny):
 def test_filters_reach_the_scan(spark, tiny):
     plan = _plan(catalog.stage_channel_spend(spark, tiny))
     assert "PushedFilters: [IsNotNull(spend_month)]" in plan
+
+
+@pytest.mark.parametrize("name", ["cohort_payback", "cohort_retention", "cumulative_ltv", "survival_input", "kaplan_meier", "segment_economics"])
+def test_marts_read_the_orders_once(spark, tiny, name):
+    scans = [line for line in _plan(getattr(catalog, name)(spark, tiny)).splitlines() if "FileScan" in line and "raw_orders" in line]
+    assert len(scans) == 1

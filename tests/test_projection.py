@@ -96,12 +96,12 @@ def test_fitted_curves_order_by_hazard(spark):
 
 
 def test_budget_response_is_null_without_base_spend(spark):
-    fact = spark.createDataFrame(
-        [("paid", 10.0), ("organic", 5.0)], "acquisition_channel_id string, gross_contribution_margin double"
-    ).withColumn("gross_contribution_margin", F.col("gross_contribution_margin").cast("decimal(14,2)"))
+    lives = spark.createDataFrame(
+        [("paid", 10.0), ("organic", 5.0)], "acquisition_channel_id string, lifetime_margin_total double"
+    ).withColumn("lifetime_margin_total", F.col("lifetime_margin_total").cast("decimal(24,2)"))
     spend = spark.createDataFrame([("paid", 100.0)], "acquisition_channel_id string, marketing_spend double")
     mult = spark.createDataFrame([(1, 1.0), (2, 2.0)], "scenario_id long, spend_multiplier double")
-    rows = {(r[0], r[1]): r for r in pj.budget_response(fact, spend, mult).collect()}
+    rows = {(r[0], r[1]): r for r in pj.budget_response(lives, spend, mult).collect()}
     assert rows[("organic", 2)]["projected_margin"] is None
     assert rows[("paid", 1)]["marginal_return"] is None
     assert rows[("paid", 2)]["projected_margin"] == pytest.approx(10.0 * 2**0.85)

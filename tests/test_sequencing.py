@@ -1,33 +1,46 @@
-"""The chunked path for hot customers numbers orders exactly like one window."""
+"""Numbering orders in spans of time gives the numbers of one ordered pass over each customer."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
-from pyspark.sql import functions as F
+import pytest
 
 from cohortlens.operators import cohorts as co
 from cohortlens.operators import staging as st
 from cohortlens.plans.models import Models
 from cohortlens.sources.schemas import RAW_CUSTOMERS, RAW_ORDERS
 
-COLUMNS = ["order_id", "customer_order_sequence", "days_since_prior_order", "cohort_month_index", "cohort_month"]
+def _expected(orders, customers) -> dict:
+    """Sequence and day gap of every order, by going through each customer's orders one by one."""
+    known = {r.customer_id for r in customers.select("customer_id").collect()}
+    of_customer = defaultdict(list)
+    for r in orders.select("customer_id", "order_timestamp", "order_id").collect():
+        if r.customer_id in known:
+            of_customer[r.customer_id].append((r.order_timestamp, r.order_id))
+    found = {}
+    for placed in of_customer.values():
+        placed.sort()
+        for i, (at, order) in enumerate(placed):
+            found[order] = (i + 1, (at - placed[i - 1][0]).days if i else 0)
+    return found
 
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.select(*COLUMNS).collect())
+def _got(fact) -> dict:
+    return {r.order_id: (r.customer_order_sequence, r.days_since_prior_order) for r in fact.collect()}
 
 
-def test_hot_path_equals_plain_window_on_odd_tables(spark, odd):
-    plain = Models(spark, odd).fact
-    split = Models(
-        spark, odd, hot_customer_rows=3, max_hot_customers=50, hot_chunk_seconds=86_400 * 10, hot_sample_fraction=1.0
-    ).fact
-    assert _rows(plain) == _rows(split)
+@pytest.mark.parametrize("seconds", [co.SPAN_SECONDS, 86_400 * 45])
+def test_equals_one_pass_over_each_customer(spark, odd, seconds):
+    m = Models(spark, odd)
+    want = _expected(m.stg_orders, m.stg_customers)
+    assert _got(co.customer_order_fact(m.stg_customers, m.stg_orders, seconds)) == want
+    assert _got(co.order_fact(m.stg_orders, m.cohorts, seconds)) == want
 
 
-def test_hot_path_with_ties_across_chunk_edges(spark):
-    # A made-up account with orders on both sides of chunk boundaries and
+def test_ties_and_span_edges_of_one_account(spark):
+    # A made-up account with orders on both sides of the edges of spans and
     # several orders at the same instant.
     base = dt.datetime(2024, 3, 1)
     landed = dt.datetime(2026, 1, 1)
@@ -35,28 +48,11 @@ def test_hot_path_with_ties_across_chunk_edges(spark):
     orders = [
         (f"X{i:03d}", "HOT", t, 10.0 + i, 0.0, 1.0, 0.0, "completed", landed) for i, t in enumerate(times)
     ] + [("Y001", "COLD", base, 5.0, 0.0, 1.0, 0.0, "completed", landed)]
-    customers = [("HOT", base, "direct", "US"), ("COLD", base, "email", "US")]
+    customers = st.stage_customers(spark.createDataFrame([("HOT", base, "direct", "US"), ("COLD", base, "email", "US")], RAW_CUSTOMERS))
     staged = st.stage_orders(spark.createDataFrame(orders, RAW_ORDERS))
-    cohorts = co.assign_cohorts(st.stage_customers(spark.createDataFrame(customers, RAW_CUSTOMERS)), staged)
-    plain = co.order_fact(staged, cohorts)
-    split = co.order_fact(
-        staged, cohorts, hot_customer_rows=2, max_hot_customers=1, hot_chunk_seconds=3_600, hot_sample_fraction=1.0
-    )
-    assert _rows(plain) == _rows(split)
-    seq = [r["customer_order_sequence"] for r in split.where(F.col("customer_id") == "HOT").orderBy("order_id").collect()]
-    assert seq == list(range(1, 13))
-
-
-def test_sampled_detection_finds_the_guest_account(spark, small):
-    orders = Models(spark, small).stg_orders
-    hot = [r[0] for r in co.hot_customers(orders, hot_customer_rows=1_000, max_hot_customers=5).collect()]
-    assert hot == ["CUST_GUEST"]
-
-
-def test_hot_customer_list_is_bounded(spark, small):
-    orders = Models(spark, small).stg_orders
-    hot = co.hot_customers(orders, hot_customer_rows=1, max_hot_customers=7, sample_fraction=1.0)
-    assert hot.count() == 7
+    got = _got(co.customer_order_fact(customers, staged, 3_600))
+    assert got == _expected(staged, customers)
+    assert [got[f"X{i:03d}"][0] for i in range(12)] == list(range(1, 13))
 
 
 def test_written_layers_give_the_same_marts(spark, odd):

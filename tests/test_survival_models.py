@@ -105,7 +105,8 @@ def test_weibull_without_events_fails(spark):
 @pytest.mark.parametrize("ties,coef,se", [("efron", 1.5721, 0.4124), ("breslow", 1.5092, 0.4096)])
 @pytest.mark.parametrize("driver_limit", [cox.DRIVER_EVENT_LIMIT, 0])
 def test_cox_single_covariate(remission, ties, coef, se, driver_limit):
-    b, s = cox.fit_cox(remission, ["control"], [F.col("control")], ties=ties, driver_event_limit=driver_limit)
+    fit = cox.fit_cox(remission, ["control"], [F.col("control")], ties=ties, driver_event_limit=driver_limit)
+    b, s = fit.coef, fit.se
     assert b[0] == pytest.approx(coef, abs=5e-4)
     assert math.exp(b[0]) == pytest.approx(math.exp(coef), rel=1e-3)
     assert s[0] == pytest.approx(se, abs=5e-4)
@@ -135,7 +136,7 @@ def test_cox_several_covariates_maximize_naive_likelihood(spark):
         [(float(t[i]), int(e[i]), float(x[i, 0]), float(x[i, 1]), float(x[i, 2])) for i in range(n)],
         "observed_duration_t double, event_churned_e int, a double, b double, c double",
     )
-    beta, _ = cox.fit_cox(df, ["a", "b", "c"], [F.col("a"), F.col("b"), F.col("c")])
+    beta = cox.fit_cox(df, ["a", "b", "c"], [F.col("a"), F.col("b"), F.col("c")]).coef
     best = _naive_efron(t, e, x, beta)
     for j in range(3):
         for h in (1e-3, -1e-3):
@@ -154,3 +155,64 @@ def test_cox_constant_covariate_fails(spark):
     df = spark.createDataFrame([(1.0, 1, 1.0), (2.0, 1, 1.0)], "observed_duration_t double, event_churned_e int, a double")
     with pytest.raises(cox.CoxFitError):
         cox.fit_cox(df, ["a"], [F.col("a")])
+
+
+def _residuals(t, e, x, beta):
+    """Schoenfeld residuals with Efron's ties written directly from their definition: one row per churned customer."""
+    w = np.exp(x @ beta)
+    found = []
+    for u in np.unique(t[e == 1]):
+        tied, risk = (t == u) & (e == 1), t >= u
+        d = tied.sum()
+        means = [
+            ((w[risk, None] * x[risk]).sum(0) - l / d * (w[tied, None] * x[tied]).sum(0)) / (w[risk].sum() - l / d * w[tied].sum())
+            for l in range(d)
+        ]
+        found += [(u, x[i] - np.mean(means, axis=0)) for i in np.flatnonzero(tied)]
+    return np.array([u for u, _ in found]), np.array([r for _, r in found])
+
+
+def test_proportionality_check_equals_its_definition(spark):
+    rng = np.random.default_rng(3)
+    n = 300
+    value, share, channel = np.round(rng.normal(50, 10, n), 2), np.round(rng.uniform(0, 0.3, n), 4), rng.integers(0, 3, n)
+    t = np.round(rng.exponential(6.0, n) * 4) / 4 + 0.25
+    e = (rng.uniform(size=n) < 0.7).astype(int)
+    names = np.array(["a", "b", "c"])
+    survival_rows = spark.createDataFrame(
+        [(str(i), str(names[channel[i]]), float(t[i]), int(e[i]), float(value[i]), float(share[i])) for i in range(n)],
+        "customer_id string, acquisition_channel_id string, observed_duration_t double, event_churned_e int, m0_gross_order_value double, m0_discount_share double",
+    )
+    channels = spark.createDataFrame([(c,) for c in "abc"], "acquisition_channel_id string")
+    summary = cox.cox_ph(survival_rows, channels).collect()
+    x = np.column_stack([value, share, channel == 1, channel == 2]).astype(float)
+    beta = np.array([r["coef"] for r in summary])
+    at, residuals = _residuals(t, e, x, beta)
+    assert np.allclose(residuals.sum(axis=0), 0, atol=1e-6)
+
+    # The inverse information, from second differences of the likelihood.
+    p, step = len(beta), np.array([1e-4, 1e-2, 1e-3, 1e-3])
+    moved = lambda j, k, a, b: _naive_efron(t, e, x, beta + a * step * (np.arange(p) == j) + b * step * (np.arange(p) == k))
+    information = np.array(
+        [[-(moved(j, k, 1, 1) - moved(j, k, 1, -1) - moved(j, k, -1, 1) + moved(j, k, -1, -1)) / (4 * step[j] * step[k]) for k in range(p)] for j in range(p)]
+    )
+    v, events = np.linalg.inv(information), len(at)
+    scaled, g = events * residuals @ v, at - at.mean()
+    got = cox.proportionality_check(survival_rows, channels).collect()
+    assert [r["covariate"] for r in got] == [r["covariate"] for r in summary]
+    for k, r in enumerate(got):
+        chi = (g @ scaled[:, k]) ** 2 / (events * v[k, k] * (g @ g))
+        assert r["events"] == events
+        assert r["trend_per_month"] == pytest.approx(g @ scaled[:, k] / (g @ g), rel=1e-3)
+        assert r["chi_square"] == pytest.approx(chi, rel=1e-3)
+        assert r["p"] == pytest.approx(math.erfc(math.sqrt(chi / 2)), rel=1e-3)
+
+
+def test_proportionality_needs_churn_at_two_durations(spark):
+    rows = [(str(i), "a", 2.0 if i < 6 else 5.0, int(i < 6), float(i % 4), 0.1 * (i % 3)) for i in range(12)]
+    survival_rows = spark.createDataFrame(
+        rows,
+        "customer_id string, acquisition_channel_id string, observed_duration_t double, event_churned_e int, m0_gross_order_value double, m0_discount_share double",
+    )
+    got = cox.proportionality_check(survival_rows, spark.createDataFrame([("a",)], "acquisition_channel_id string")).collect()
+    assert [(r["events"], r["trend_per_month"], r["chi_square"], r["p"]) for r in got] == [(6, None, None, None)] * 2
