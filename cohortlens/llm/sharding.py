@@ -15,6 +15,7 @@ import random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.joins import broadcast_if_small
 from cohortlens.llm.tables import stored
 
 
@@ -68,11 +69,12 @@ def uniform_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: i
     The driver holds one number per partition and shard. Large shards are
     ordered by several tasks, of about ``rows_per_task`` rows each.
     """
-    packed = rows.select(F.struct("*").alias("row"))
-    mixed = packed.sortWithinPartitions(F.xxhash64(F.lit(seed), "row"), "row").select("row", F.monotonically_increasing_id().alias("at"))
+    # Rows are drawn by their places, not by what they hold, so equal rows part like any others.
+    packed = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
+    mixed = packed.sortWithinPartitions(F.xxhash64(F.lit(seed), "id"), "id").select("row", "id", F.monotonically_increasing_id().alias("at"))
     # The second order is stored too, so that counting rows does not read them.
-    again = F.xxhash64(F.lit(seed + 1), "row").alias("order")
-    local = stored(mixed.select("row", again, F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(2**33 - 1).alias("nth")))
+    again = F.xxhash64(F.lit(seed + 1), "id").alias("order")
+    local = stored(mixed.select("row", "id", again, F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(2**33 - 1).alias("nth")))
     sizes = sorted((r.part, r.n) for r in local.groupBy("part").agg(F.count("*").alias("n")).collect())
     total = sum(n for _, n in sizes)
     room = [total // shards + (s < total % shards) for s in range(shards)]
@@ -81,12 +83,12 @@ def uniform_shards(rows: DataFrame, shards: int, seed: int = 0, rows_per_task: i
     plan = rows.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(cuts)), "array<struct<part: bigint, cuts: array<bigint>>>")))
 
     tasks = max(1, -(-total // (shards * rows_per_task)))
-    # One row per partition of the input, so small enough to broadcast.
-    dealt = local.join(F.broadcast(plan), "part").select(
-        "row", F.size(F.filter("cuts", lambda cut: cut <= F.col("nth"))).alias("shard"), "order", F.pmod("order", F.lit(tasks)).alias("task")
+    # One row per partition of the input.
+    dealt = local.join(broadcast_if_small(stored(plan)), "part").select(
+        "row", "id", F.size(F.filter("cuts", lambda cut: cut <= F.col("nth"))).alias("shard"), "order", F.pmod("order", F.lit(tasks)).alias("task")
     )
     before = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("shard", "task").agg(F.count("*").alias("n")).select("shard", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "task").orderBy("order", "row"))
+    place = F.row_number().over(Window.partitionBy("shard", "task").orderBy("order", "id"))
     placed = dealt.join(offsets, ["shard", "task"]).withColumn("slot", F.col("offset") + place - 1)
     return placed.select(*(F.col("row")[c].alias(c) for c in rows.columns if c not in ("shard", "slot")), "shard", "slot")

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -30,6 +31,15 @@ def test_shards_hold_every_row_in_gapless_slots(spark):
     assert sharding.uniform_shards(rows.limit(0), 4).count() == 0
 
 
+def test_equal_rows_are_spread_over_the_shards(spark):
+    # In one partition, each of ten rows a hundred times; a map cannot be compared or hashed.
+    rows = spark.range(1000, numPartitions=1).select((F.col("id") % 10).alias("value"), F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
+    dealt = Counter((r.value, r.shard) for r in sharding.uniform_shards(rows, 10).collect())
+    # Each shard gets 10 of each value on average; more than 25 would come about once in 100,000 such cases.
+    assert len(dealt) > 95 and max(dealt.values()) <= 25
+    assert sum(n * n for n in dealt.values()) == pytest.approx(100 * (100 + 8.1), rel=0.05)
+
+
 def test_documents_are_dealt_whole(spark, scratch, monkeypatch):
     # Made-up documents.
     texts = ["", None, "é" * 5000] + [f"text {i}" for i in range(60)]
