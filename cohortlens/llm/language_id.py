@@ -8,7 +8,6 @@ of it, and their probabilities are averaged.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +25,6 @@ BYTE_SIZE = 6
 FILTERS = 12
 BATCH = 256
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -114,7 +112,7 @@ def language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
 
     def of(text: bytes) -> dict:
         model, tables = shared.value
-        if not model.languages or not LETTER.search(text.decode()):
+        if not model.languages or not any(map(str.isalpha, text.decode())):
             return {"lang": UNKNOWN, "score": 0.0}
         rows = windows(text)
         total = sum(model.probabilities(rows[i : i + BATCH], tables).sum(axis=0) for i in range(0, len(rows), BATCH)) / len(rows)

@@ -17,9 +17,11 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, label: str, all
     never drawn.
     """
     able = docs.filter(allowed & F.col(label).isNotNull() & (F.octet_length(text_col) <= text_bytes))
-    drawn = stored(able.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col)).alias("at")).orderBy("at", "id").limit(rows)).select("id").distinct()
-    chosen = able.join(drawn, F.col(id_col) == F.col("id"), "left_semi").select(F.encode(text_col, "utf-8").alias("text"), F.col(label).alias("label"), F.col(id_col).alias("id"))
-    return [(bytes(r.text), r.label) for r in sorted(chosen.collect(), key=lambda r: (r.id, r.text))[:rows]]
+    able = able.select(F.encode(text_col, "utf-8").alias("text"), F.col(label).alias("label"), F.col(id_col).alias("id"))
+    drawn = stored(able.select("id", F.xxhash64("id").alias("at")).orderBy("at", "id").limit(rows)).select("id").distinct()
+    # Documents that share an id are drawn together, which may be too many.
+    chosen = able.join(drawn, "id", "left_semi").orderBy("id", "text").limit(rows)
+    return [(bytes(r.text), r.label) for r in chosen.collect()]
 
 
 class Adam:

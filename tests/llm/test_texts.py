@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from cohortlens.llm import exact_dedup, language_id, language_model, pieces, quality, simhash_dedup
+from cohortlens.llm import exact_dedup, language_id, language_model, pieces, quality, simhash_dedup, training
 from cohortlens.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, row int, key string, part int"
@@ -140,11 +140,18 @@ def test_models_tell_held_out_texts_apart(spark, small):
     scored = docs.filter(held).join(labels, "doc_id").select("quality", quality.quality_score(spark, F.col("text"), scorer).alias("score")).collect()
     good, bad = (np.array([r.score for r in scored if r.quality == q]) for q in (1, 0))
     assert (good[:, None] > bad).mean() > 0.85
-    odd = spark.createDataFrame([(None,), ("",), ("12 !!",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 !!",), ("² ½",)], "text string")
     judged = odd.select(language_id.language(spark, F.col("text"), model).alias("l"), quality.quality_score(spark, F.col("text"), scorer).alias("q")).collect()
     assert all(r.l.lang == "und" and r.l.score == 0 and 0 <= r.q <= 1 for r in judged)
 
 
+def test_training_rows_are_bounded_though_ids_repeat(spark):
+    # Made-up documents that all share an id, and a column that is named like one of the sample's own.
+    docs = spark.range(50).select(F.lit(1).alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("xx").alias("lang"), F.lit(0).alias("id"))
+    found = training.labelled_sample(docs, "doc_id", "text", "lang", F.lit(True), 5, 100)
+    assert found == [(t, "xx") for t in sorted(str(i).encode() for i in range(50))[:5]]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     model = pieces.PieceModel(pieces.default_model())
