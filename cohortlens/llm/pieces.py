@@ -149,11 +149,6 @@ class PieceModel:
         """The ids of a text in one chunk."""
         return b"".join(map(self.known.__getitem__, self.run.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
 
-    def decode(self, ids: np.ndarray, first: bool = True) -> str:
-        """The text of ids; the ``first`` chunk of a text begins with a space that is not part of it."""
-        text = b"".join(map(self.bytes.__getitem__, ids.tolist()))
-        return text[first:].decode("utf-8", "replace")
-
     # Chunks: ``text`` holds the chunk from ``start`` to ``end`` and what pieces may reach on both sides.
 
     def entries(self, text: str, start: int) -> list[State]:
@@ -259,7 +254,7 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", chunk: in
 
     @F.arrow_udf("array<int>")
     def whole(texts: pa.Array) -> pa.Array:
-        return _lists([shared.value.encode(t) for t in texts.to_pylist()])
+        return _lists([shared.value.encode(t.as_py()) for t in texts])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = shared.value.longest + 1
@@ -309,13 +304,19 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text", chunk: in
     return short.union(long).select(*(F.col("row")[c].alias(c) for c in others), "chunk", "token_ids")
 
 
+def spelled_out(pieces: list[bytes], ids: np.ndarray, first: bool = True) -> str:
+    """The text of ids; the ``first`` chunk of a text begins with a space that is not part of it."""
+    return b"".join(map(pieces.__getitem__, ids.tolist()))[first:].decode("utf-8", "replace")
+
+
 def decode(spark: SparkSession, token_ids: Column, chunk: Column, model: PieceModel) -> Column:
     """The text of each chunk's ids; a text is that of its chunks in order. Null ids give null."""
-    shared = spark.sparkContext.broadcast(model)
+    # Decoding needs no more than the bytes of each piece, and often runs beside encoding.
+    shared = spark.sparkContext.broadcast(model.bytes)
 
     @F.arrow_udf("string")
     def text(ids: pa.Array, chunks: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else shared.value.decode(i, k == 0) for i, k in zip(_arrays(ids), chunks.to_pylist())], pa.string())
+        return pa.array((None if i is None else spelled_out(shared.value, i, k == 0) for i, k in zip(_arrays(ids), chunks.to_pylist())), pa.string())
 
     return text(token_ids, chunk)
 
