@@ -29,6 +29,8 @@ from cohortlens.llm.tables import stored
 SPACE = "▁"
 CHUNK = 16_384
 MEMORY = 150_000
+# Runs below this length are merged outright, which takes time with the square of their length, and remembered.
+SHORT = 64
 NEVER = float("-inf")
 
 PARTS = pa.schema([("key", pa.int64()), ("chunk", pa.int32()), ("part", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -87,15 +89,15 @@ class PieceModel:
     def merge(self, text: str) -> list[str]:
         """Byte-pair merging of a short text: the best pair first, the leftmost of equals."""
         parts, worth = list(text), self.scores.get
-        scores = [worth(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        scores = [worth(text[i : i + 2], NEVER) for i in range(len(text) - 1)]
         while scores and (best := max(scores)) > NEVER:
             i = scores.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            joined = parts[i] = parts[i] + parts.pop(i + 1)
             del scores[i]
             if i:
-                scores[i - 1] = worth(parts[i - 1] + parts[i], NEVER)
+                scores[i - 1] = worth(parts[i - 1] + joined, NEVER)
             if i < len(scores):
-                scores[i] = worth(parts[i] + parts[i + 1], NEVER)
+                scores[i] = worth(joined + parts[i + 1], NEVER)
         return parts
 
     def forward(self, text: str, at: int, piece: str, end: int) -> dict[int, str]:
@@ -189,7 +191,7 @@ class _Runs(dict):
         self.model, self.earlier = model, {}
 
     def __missing__(self, run: str) -> bytes:
-        if len(self) >= MEMORY // 2:
+        if len(self) >= MEMORY:
             self.earlier = dict(self)
             self.clear()
         ids = self.earlier.get(run)
@@ -199,9 +201,11 @@ class _Runs(dict):
             cuts = [i for i in range(1, len(run)) if run[i - 1 : i + 1] not in joined]
             if cuts:
                 ids = b"".join([self[run[a:b]] for a, b in zip([0, *cuts], [*cuts, len(run)])])
+            elif len(run) < SHORT:
+                ids = self.model.spell(self.model.merge(run))
             else:
                 ids = self.model.trace(run, 0, "", len(run))
-        if len(run) < 64:
+        if len(run) < SHORT:
             self[run] = ids
         return ids
 
