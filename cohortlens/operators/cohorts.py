@@ -188,13 +188,16 @@ MONEY_SUMS = {
 
 
 def customer_months(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per staged customer and month with orders: the cohort, months since it, ``orders`` and sums of all money.
+    """One row per staged customer and month with orders: the cohort, months since it, ``orders``, the last of them and sums of all money.
 
     Orders are added up before they are shuffled, so a customer has one row a
     month in the steps that follow, however many orders it placed.
     """
     months = orders.select("*", *economics_columns()).groupBy("customer_id", "order_month").agg(
-        F.min("order_timestamp").alias("_first"), F.count(F.lit(1)).alias("orders"), *(F.sum(c).alias(c) for c in MONEY_SUMS)
+        F.min("order_timestamp").alias("_first"),
+        F.max("order_timestamp").alias("last_order_timestamp"),
+        F.count(F.lit(1)).alias("orders"),
+        *(F.sum(c).alias(c) for c in MONEY_SUMS),
     )
     first = F.min("_first").over(Window.partitionBy("customer_id"))
     buyers = months.withColumn("first_order_timestamp", first).drop("_first")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import broadcast_if_small
-from ..functions.numeric import exact_quotient
-from .lifetime import customer_lives
+from ..functions.numeric import count_decimal, double_as_cents_decimal, exact_quotient, ratio_half_up
+from ..functions.timefns import month_start, months_since
+from .cohorts import with_cac
+from .lifetime import STUDY_CUTOFF, customer_lives
+from .payback import null_safe_join, status_rule
 from .projection import ANNUAL_WACC, HORIZON, discount_factor, monthly_rate
 from .staging import stage_orders
 
@@ -94,3 +97,55 @@ def compare_forecast(
         actual.alias("actual_ltv"),
         (predicted - actual).alias("forecast_error"),
     )
+
+
+def forecast_cohort_payback(ltv: DataFrame, spend: DataFrame, cutoff: str = STUDY_CUTOFF, horizon: int = HORIZON) -> DataFrame:
+    """The payback mart of every cohort up to month ``horizon``, months after the cutoff being forecast.
+
+    ``ltv`` is the result of ``cumulative_ltv``. A cohort's margin grows from one
+    month to the next as that of its channel's older cohorts did together (the
+    chain-ladder method). It ends early where no older cohort shows how, or
+    where their margin was not above 0. All rows here are cohort cells.
+    """
+    cohort = ["cohort_month", CHANNEL]
+    last = month_start(F.lit(cutoff).cast("timestamp_ntz"))
+    known = ltv.groupBy(*cohort).agg(F.max("cohort_starting_customers").alias("cohort_starting_customers"))
+    known = known.where(F.col("cohort_month") <= last).withColumn("_seen", F.least(months_since(last, "cohort_month"), F.lit(horizon)))
+    cells = known.select("*", F.explode(F.sequence(F.lit(0), "_seen")).alias("cohort_month_index"))
+    cells = null_safe_join(cells, ltv.select(*cohort, "cohort_month_index", "cumulative_net_margin"), [*cohort, "cohort_month_index"], "left")
+    months = Window.partitionBy(*cohort).orderBy("cohort_month_index")
+    margin = F.last("cumulative_net_margin", ignorenulls=True).over(months.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cells = cells.withColumn("_margin", margin)
+
+    pairs = cells.withColumn("_next", F.lead("_margin").over(months)).where("_next is not null")
+    growth = pairs.groupBy(CHANNEL, "cohort_month_index").agg(F.sum("_margin").alias("_from"), F.sum("_next").alias("_to")).where("_from > 0")
+    rate = F.struct("cohort_month_index", F.col("_to").cast("double") / F.col("_from").cast("double"))
+    growth = growth.groupBy(CHANNEL).agg(F.map_from_entries(F.collect_list(rate)).alias("_growth"))
+
+    young = null_safe_join(cells.where((F.col("cohort_month_index") == F.col("_seen")) & (F.col("_seen") < horizon)), growth, [CHANNEL])
+    grow = lambda path, i: F.concat(path, F.array(F.element_at(path, -1) * F.try_element_at("_growth", i)))
+    path = F.aggregate(F.sequence("_seen", F.lit(horizon - 1)), F.array(F.col("_margin").cast("double")), grow)
+    ahead = young.select(*cohort, "cohort_starting_customers", "_seen", F.posexplode(path).alias("_ahead", "_expected")).where("_ahead > 0 and _expected is not null")
+
+    row = lambda index, forecast, value: [*cohort, "cohort_starting_customers", index.alias("cohort_month_index"), F.lit(forecast).alias("is_forecast"), value.cast("double").alias("cumulative_net_margin")]
+    mart = cells.select(*row(F.col("cohort_month_index"), False, F.col("_margin"))).unionByName(
+        ahead.select(*row(F.col("_seen") + F.col("_ahead"), True, F.col("_expected")))
+    )
+    customers = F.col("cohort_starting_customers")
+    # Observed margins are whole cents, whose quotient is rounded exactly.
+    ltv_now = F.when(F.col("is_forecast"), F.round(F.col("cumulative_net_margin") / customers, 2)).otherwise(
+        ratio_half_up("cumulative_net_margin", count_decimal("cohort_starting_customers"), 2)
+    )
+    mart = with_cac(mart.withColumns({"acquired_customers_count": customers, "cumulative_margin_ltv": ltv_now}), spend)
+    cac, value = double_as_cents_decimal("channel_cac"), double_as_cents_decimal("cumulative_margin_ltv")
+    return mart.select(
+        *cohort,
+        "cohort_month_index",
+        "is_forecast",
+        "cohort_starting_customers",
+        "channel_cac",
+        "cumulative_net_margin",
+        "cumulative_margin_ltv",
+        F.when(cac > 0, ratio_half_up(value, cac, 2)).alias("cumulative_ltv_to_cac_ratio"),
+        status_rule(value, cac).alias("payback_status"),
+    )

@@ -406,6 +406,19 @@ def data_driven_ltv(
     return channel_summary(fitted_dcf_ltv(fit, economics, by, horizon, annual_wacc), by, horizon)
 
 
+def channel_budgets(lives: DataFrame, spend: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Marketing spend so far (0 without any) and the margin of all customers, per known segment."""
+    base = (
+        lives.where(F.col(by[0]).isNotNull())
+        .groupBy(*by)
+        .agg(F.sum("lifetime_margin_total").cast("double").alias("base_margin"))
+    )
+    spent = spend.groupBy(*by).agg(F.sum("marketing_spend").alias("_spend"))
+    return base.join(spent, list(by), "left").select(
+        *by, "base_margin", F.coalesce(F.col("_spend"), F.lit(0)).cast("double").alias("base_spend")
+    )
+
+
 def budget_response(
     lives: DataFrame,
     spend: DataFrame,
@@ -418,16 +431,7 @@ def budget_response(
     ``marginal_return`` is the change in margin per unit of extra spend; both
     are NULL when the base spend is 0, and the return also when spend is unchanged.
     """
-    base = (
-        lives.where(F.col(by[0]).isNotNull())
-        .groupBy(*by)
-        .agg(F.sum("lifetime_margin_total").cast("double").alias("base_margin"))
-    )
-    spent = spend.groupBy(*by).agg(F.sum("marketing_spend").alias("_spend"))
-    rows = base.join(spent, list(by), "left").withColumn(
-        "base_spend", F.coalesce(F.col("_spend"), F.lit(0)).cast("double")
-    )
-    grid = with_parameter_rows(rows, multipliers.select("scenario_id", "spend_multiplier"))
+    grid = with_parameter_rows(channel_budgets(lives, spend, by), multipliers.select("scenario_id", "spend_multiplier"))
     new = F.col("base_spend") * F.col("spend_multiplier")
     grid = grid.withColumn("new_spend", new)
     has_base = F.col("base_spend") != 0
@@ -450,3 +454,41 @@ def budget_response(
         "projected_margin",
         marginal.alias("marginal_return"),
     )
+
+
+def reallocate_budget(
+    budgets: DataFrame, channels: DataFrame, beta: float = BUDGET_BETA, limit: float = 2.0, owned: str = "Organic/Owned"
+) -> DataFrame:
+    """The split of today's budget over the paid channels that brings the highest projected margin.
+
+    ``budgets`` is the result of ``channel_budgets``. No channel gets more than
+    ``limit`` times its spend. Without limits, the best split is in proportion
+    to spend x (margin / spend)^(1 / (1 - beta)), where one more unit of spend
+    brings the same everywhere. Channels reach their limits in the order of
+    margin per spend; each takes its limit if its share of what the channels
+    before it leave would exceed it. The windows hold one row per channel.
+    """
+    paid = channels.where(F.col("channel_type") != owned).select("acquisition_channel_id").distinct()
+    rows = budgets.where("base_spend > 0 and base_margin > 0").join(paid, "acquisition_channel_id", "left_semi")
+    ratio = F.col("base_margin") / F.col("base_spend")
+    everyone = Window.partitionBy(F.lit(0))
+    best_first = everyone.orderBy(F.desc("_ratio"), "acquisition_channel_id")
+    before = best_first.rowsBetween(Window.unboundedPreceding, -1)
+    onwards = best_first.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    rows = rows.withColumn("_ratio", ratio).withColumns(
+        {"_pull": F.col("base_spend") * F.pow(F.col("_ratio") / F.max("_ratio").over(everyone), F.lit(1 / (1 - beta))), "_most": F.col("base_spend") * limit}
+    )
+    left = F.sum("base_spend").over(everyone) - F.coalesce(F.sum("_most").over(before), F.lit(0.0))
+    rows = rows.withColumn("_unit", left / F.sum("_pull").over(onwards))
+    rows = rows.withColumn("_full", F.col("_unit") * F.col("_pull") > F.col("_most"))
+    unit = F.max(F.when(~F.col("_full"), F.col("_unit"))).over(everyone)
+    rows = rows.withColumn("new_spend", F.when(F.col("_full"), F.col("_most")).otherwise(unit * F.col("_pull")))
+    projected = F.col("base_margin") * F.pow(F.col("new_spend") / F.col("base_spend"), F.lit(beta))
+    return rows.withColumn("projected_margin", projected).select(
+        "acquisition_channel_id",
+        "base_spend",
+        "new_spend",
+        "base_margin",
+        "projected_margin",
+        (F.lit(beta) * F.col("projected_margin") / F.col("new_spend")).alias("marginal_return"),
+    )

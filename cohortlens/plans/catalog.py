@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import activity as ac
 from ..operators import cohorts as co
 from ..operators import cox
+from ..operators import discounts as ds
 from ..operators import forecast as fc
+from ..operators import intervals as iv
 from ..operators import lifetime as lt
 from ..operators import payback as pb
 from ..operators import projection as pj
@@ -238,6 +241,33 @@ def budget_response(spark: SparkSession, folder: str) -> DataFrame:
     return pj.budget_response(m.lives, m.stg_channel_spend, m.budget_scenarios)
 
 
+def reallocate_budget(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return pj.reallocate_budget(pj.channel_budgets(m.lives, m.stg_channel_spend), m.acquisition_channels)
+
+
+def ltv_confidence_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    lives = durable(m.lives)
+    survival = sv.restrict_to_dimension(lt.survival_input(lives), m.acquisition_channels)
+    return iv.ltv_confidence_intervals(survival, lives, wb.fit_weibull(survival), pj.segment_economics(lives, m.stg_channel_spend))
+
+
+def first_discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return ds.first_discount_effect(ds.early_values(m.stg_customers, m.stg_orders))
+
+
+# active customers
+def customer_base_movement(spark: SparkSession, folder: str) -> DataFrame:
+    return ac.customer_base_movement(models(spark, folder).months)
+
+
+def daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return ac.daily_active_customers(jobs.build_customer_summaries(m.stg_customers, m.stg_orders, scratch_path(spark, "customer-summaries")))
+
+
 # reporting
 def retention_matrix(spark: SparkSession, folder: str) -> DataFrame:
     m = models(spark, folder)
@@ -343,6 +373,11 @@ def build_survival_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.build_survival_marts(spark, folder, scratch_path(spark, "survival-marts"))
 
 
+def forecast_cohort_payback(spark: SparkSession, folder: str) -> DataFrame:
+    m = models(spark, folder)
+    return jobs.build_payback_forecast(pb.cumulative_ltv(m.activity), m.stg_channel_spend, scratch_path(spark, "payback-forecast"))
+
+
 def export_marts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_marts(spark, folder, scratch_path(spark, "exports"))
 

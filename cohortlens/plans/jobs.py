@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..operators import activity as ac
 from ..operators import cohorts as co
 from ..operators import cox
+from ..operators import forecast as fc
 from ..operators import lifetime as lt
 from ..operators import payback as pb
 from ..operators import projection as pj
@@ -35,6 +37,8 @@ FACT_EXPORT = "fact_order_transactions"
 CURVES_MART = "mart_survival_curves"
 DCF_MART = "mart_dcf_ltv_projections"
 COX_MART = "mart_cox_hazard_summary"
+PAYBACK_FORECAST = "mart_cohort_payback_forecast"
+CUSTOMER_SUMMARIES = "daily_customer_summaries"
 
 
 class CohortMarts:
@@ -108,6 +112,18 @@ def build_survival_marts(spark: SparkSession, folder: str, output: str) -> DataF
     return read_published(spark, output, DCF_MART)
 
 
+def build_payback_forecast(ltv: DataFrame, spend: DataFrame, output: str) -> DataFrame:
+    """Publish the payback mart completed to month 24 under ``output``, in place of an earlier one, and return it."""
+    publish({PAYBACK_FORECAST: fc.forecast_cohort_payback(ltv, spend)}, output)
+    return read_published(ltv.sparkSession, output, PAYBACK_FORECAST)
+
+
+def build_customer_summaries(customers: DataFrame, orders: DataFrame, output: str) -> DataFrame:
+    """Publish one summary of the customers per channel and order date under ``output``, and return them."""
+    publish({CUSTOMER_SUMMARIES: ac.daily_customer_summaries(customers, orders)}, output)
+    return read_published(orders.sparkSession, output, CUSTOMER_SUMMARIES)
+
+
 def export_marts(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write the three exports and report the rows each one holds when read back."""
     marts = CohortMarts(*read_raw_inputs(spark, folder))
