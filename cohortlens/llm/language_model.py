@@ -1,11 +1,12 @@
 """How likely texts are under an n-gram model of the corpus.
 
-A token after a state, the last tokens before it, is scored by how often it
-followed them in training; if it never did, by its score after the state
-without the first of them, less what that costs. No machine holds the whole
-model: documents lie in blocks, every block asks for the counts of the n-grams
-it contains, and all its tokens are then scored together, one length of
-n-grams after another.
+The model is an automaton. Its states are the last tokens read, as far as
+training has seen them together. A token that followed a state in training has
+an arc from it, with a log-probability; for any other token, a failure arc leads
+to the state without the first of those tokens, at a cost. Texts are read once,
+from left to right. No machine holds the whole model: documents lie in blocks,
+every block asks for the counts of the n-grams it contains, and builds the part
+of the automaton that its texts can reach.
 Questions and answers travel as sorted, packed arrays, so their volume is that
 of the distinct n-grams of the blocks.
 """
@@ -121,24 +122,69 @@ def _answers(questions: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(answers, schema=ANSWER)
 
 
+class Automaton:
+    """The part of the model that the texts of a block can reach.
+
+    An n-gram is known by its place in the sorted hashes ``asked``; ``totals``
+    says how often it occurred in training. The same place stands for the state
+    after reading it and for the arc that reads its last token. The state
+    without any token, ``root``, has an arc for every word.
+    """
+
+    def __init__(self, grams: list[np.ndarray], asked: np.ndarray, totals: np.ndarray, strength: float, words: int, tokens: int):
+        places = [np.searchsorted(asked, g) for g in grams]
+        self.tokens, self.end, self.root = places[0], int(places[0][-1]), asked.size
+        known = np.unique(places[0])
+        worth = np.zeros(asked.size)
+        worth[known] = np.log10((totals[known] + 1) / (tokens + words + 1))
+        target = np.full(asked.size, self.root)
+        if len(grams) > 1:
+            target[known] = np.where(totals[known] > 0, known, self.root)
+        failure = np.full(asked.size, self.root)
+        self.arcs = dict(zip(memoryview(self.root * self.root + known), memoryview(known)))
+        for length in range(2, len(grams) + 1):
+            arc, at = np.unique(places[length - 1], return_index=True)
+            seen = (totals[arc] > 0) & (asked[arc] != 1)
+            arc, at = arc[seen], at[seen]
+            state = np.where(at > 0, places[length - 2][at - 1], self.end)
+            shorter = places[length - 2][at]
+            worth[arc] = np.log10((totals[arc] + strength * 10 ** worth[shorter]) / (totals[state] + strength))
+            target[arc] = np.where(places[0][at] == self.end, self.end, arc if length < len(grams) else shorter)
+            failure[arc] = shorter
+            self.arcs.update(zip(memoryview(state * self.root + places[0][at]), memoryview(arc)))
+        # Every text starts in the state after an end.
+        target[self.end] = self.end if len(grams) > 1 else self.root
+        self.worth, self.target, self.failure = memoryview(worth), memoryview(target), memoryview(failure)
+        self.cost = memoryview(np.log10(strength / (totals + strength)))
+
+    def read(self) -> list[float]:
+        """The log10 probability of each text of the block, in one pass over its tokens."""
+        arcs, worth, target, failure, cost, end, width = self.arcs, self.worth, self.target, self.failure, self.cost, self.end, self.root
+        scores, score, state = [], 0.0, target[end]
+        for token in memoryview(self.tokens):
+            while (arc := arcs.get(state * width + token)) is None:
+                score += cost[state]
+                state = failure[state]
+            score += worth[arc]
+            state = target[arc]
+            if token == end:
+                scores.append(score)
+                score = 0.0
+        return scores
+
+
 def _read(order: int, strength: float, words: int, tokens: int):
     def read(answers: pa.Table, blocks: pa.Table) -> pa.Table:
         row = blocks.to_pylist()[0]
         starts, grams = ngrams(pa.decompress(row["text"], row["size"], codec="zstd", asbytes=True), order)
         asked = np.unique(np.concatenate(grams))
         totals = np.concatenate([_unpack(r["totals"], r["n"]) for r in sorted(answers.to_pylist(), key=lambda r: r["bucket"])]).astype(np.float64)
-        seen = [totals[np.searchsorted(asked, g)] for g in grams]
-        ended = totals[np.searchsorted(asked, grams[0][-1])]
-        worth = base = np.log10((seen[0] + 1) / (tokens + words + 1))
-        for length in range(2, order + 1):
-            # The state before each token: how often the tokens before it were read in training.
-            state = np.r_[ended, seen[length - 2][:-1]]
-            arc = np.log10((seen[length - 1] + strength * 10**worth) / (state + strength))
-            failure = np.log10(strength / (state + strength))
-            worth = np.where(grams[length - 1] == 1, worth, np.where(seen[length - 1] > 0, arc, failure + worth))
+        model = Automaton(grams, asked, totals, strength, words, tokens)
+        seen = totals[model.tokens]
         add = lambda x: np.add.reduceat(x, starts)
-        n = np.diff(np.r_[starts, worth.size])
-        return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip((row["ids"], row["learn"], n, add((seen[0] > 0).astype(np.int64)), add(base), add(worth)), SCORE)], schema=SCORE)
+        base = add(np.log10((seen + 1) / (tokens + words + 1)))
+        columns = (row["ids"], row["learn"], np.diff(np.r_[starts, seen.size]), add((seen > 0).astype(np.int64)), base, model.read())
+        return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(columns, SCORE, strict=True)], schema=SCORE)
 
     return read
 

@@ -108,23 +108,32 @@ def test_pieces_are_those_of_the_library_for_any_chunk(spark):
     assert all(ids[i] == library.encode(t or "") and back[i] == (t or "") for i, t in enumerate(texts))
 
 
-def test_likelihoods_follow_the_counts_of_training_texts(spark, docs):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_likelihoods_follow_the_counts_of_training_texts(spark, docs, order):
     rows = [r for r in made_up()]
     learn = lambda i: i is not None and i % 3 != 0
-    words = lambda t: normal(t).split() + [b"\n"]
-    one, two = Counter(), Counter()
+    words = lambda t: tuple(normal(t).split()) + (b"\n",)
+    counts = Counter()
     for i, t, *_ in rows:
         if learn(i):
-            one.update(words(t))
-            two.update(zip([b"\n", *words(t)], words(t)))
-    total, known = sum(one.values()), len(one)
-    chance = lambda w: (one[w] + 1) / (total + known + 1)
+            text = (b"\n", *words(t))
+            counts.update((w,) for w in text[1:])
+            counts.update(text[a : a + n] for n in range(2, order + 1) for a in range(len(text) - n + 1))
+    one = {k[0]: n for k, n in counts.items() if len(k) == 1}
+    total = sum(one.values())
+
+    def chance(state, word):
+        if not state:
+            return (one.get(word, 0) + 1) / (total + len(one) + 1)
+        return (counts[*state, word] + 30 * chance(state[1:], word)) / (counts[state] + 30)
+
     expected = Counter()
     for i, t, *_ in rows:
-        pairs = list(zip([b"\n", *words(t)], words(t)))
-        score = sum(math.log10((two[p] + 30 * chance(p[1])) / (one[p[0]] + 30)) for p in pairs)
-        expected[i, learn(i), len(pairs), sum(one[w] > 0 for w in words(t)), round(sum(math.log10(chance(w)) for w in words(t)), 6), round(score, 6)] += 1
-    found = language_model.text_scores(docs, F.col("doc_id") % 3 != 0).collect()
+        text = (b"\n", *words(t))
+        score = sum(math.log10(chance(text[max(at - order + 1, 0) : at], text[at])) for at in range(1, len(text)))
+        base = sum(math.log10(chance((), w)) for w in text[1:])
+        expected[i, learn(i), len(text) - 1, sum(w in one for w in text[1:]), round(base, 6), round(score, 6)] += 1
+    found = language_model.text_scores(docs, F.col("doc_id") % 3 != 0, order=order).collect()
     assert Counter((r.doc_id, r.learned, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in found) == expected
     assert {r.train_tokens for r in found} == {total}
 
