@@ -4,7 +4,8 @@ A dimension is broadcast only after counting that it holds at most
 ``max_rows`` rows; a larger table is returned unchanged, so the join falls
 back to a shuffled join chosen by the optimizer. A parameter grid (scenario
 rows, spend multipliers) is expanded into every row of a frame as a literal
-array after the same check, without a join.
+array after the same check, without a join. A large table whose key may be very
+frequent in the rows that look it up is joined in parts.
 """
 
 from __future__ import annotations
@@ -45,3 +46,15 @@ def with_parameter_rows(df: DataFrame, params: DataFrame, max_rows: int = MAX_BR
     return df.withColumn("_param", F.explode(grid)).select(
         *df.columns, *[F.col(f"_param.{f.name}").alias(f.name) for f in fields]
     )
+
+
+def join_in_parts(rows: DataFrame, table: DataFrame, key: str, spread: list[str], parts: int = 64) -> DataFrame:
+    """Left join of ``rows`` with ``table`` (one row per ``key``) that no frequent key slows down.
+
+    Rows are dealt into ``parts`` by a hash of the columns ``spread``. Each key is
+    looked up once per part, and rows then meet the answer of their own part, so
+    the orders of a shared account lie in ``parts`` tasks instead of one.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*spread), F.lit(parts)))
+    answers = dealt.select("_part", key).distinct().join(table, key)
+    return dealt.join(answers, ["_part", key], "left").drop("_part")

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import join_in_parts
 from .staging import normalize_channel
 
 RESULT = ["check", "rows_checked", "violations"]
@@ -86,6 +87,10 @@ def check_order_bounds(raw_orders: DataFrame) -> DataFrame:
     return _rows(agg, [(name, "_rows", f"_bad{i}") for i, (name, _) in enumerate(ORDER_RULES)])
 
 
+# What tells the orders of one customer apart.
+PLACED = ["order_timestamp", "order_id"]
+
+
 def earliest_signups(raw_customers: DataFrame) -> DataFrame:
     """Earliest non-NULL signup per exact customer id."""
     return (
@@ -97,8 +102,8 @@ def earliest_signups(raw_customers: DataFrame) -> DataFrame:
 
 def check_order_after_signup(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Orders placed strictly before their customer's earliest signup."""
-    agg = raw_orders.join(earliest_signups(raw_customers), "customer_id", "inner").agg(
-        F.count(F.lit(1)).alias("_rows"),
+    agg = join_in_parts(raw_orders, earliest_signups(raw_customers), "customer_id", PLACED).agg(
+        F.count("_signup").alias("_rows"),
         F.count_if(F.col("order_timestamp") < F.col("_signup")).alias("_bad"),
     )
     return _rows(agg, [("order_after_signup", "_rows", "_bad")])
@@ -256,7 +261,7 @@ def classify_raw_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> Data
         .agg(F.min("signup_timestamp").alias("_signup"))
         .withColumn("_known", F.lit(True))
     )
-    tagged = rows.join(latest, "order_id", "left").join(known, "customer_id", "left")
+    tagged = join_in_parts(rows.join(latest, "order_id", "left"), known, "customer_id", PLACED)
     g, disc, ref, cogs = (F.col(c) for c in ("gross_order_value", "discount_amount", "refund_amount", "cogs_amount"))
     out_of_bounds = (
         disc.isNull() | ref.isNull() | cogs.isNull() | (disc < 0) | (disc > g) | (ref > g) | (cogs < 0)

@@ -1,0 +1,42 @@
+"""Checks of orders against their customers, on small made-up tables with one fault of each kind."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from cohortlens.functions.joins import join_in_parts
+from cohortlens.operators import quality as qa
+
+
+def _times(df, *columns):
+    return df.withColumns({c: F.col(c).cast("timestamp_ntz") for c in columns})
+
+
+def test_orders_before_the_earliest_signup_are_counted(spark):
+    customers = _times(
+        spark.createDataFrame(
+            [("a", "2024-03-02 10:00:00"), ("a", "2024-03-01 10:00:00"), ("b", None), ("guest", "2024-01-01 00:00:00"), (None, "2025-01-01 00:00:00")],
+            "customer_id string, signup_timestamp string",
+        ),
+        "signup_timestamp",
+    )
+    orders = [
+        ("1", "a", "2024-03-01 10:00:00"),  # at the signup itself
+        ("2", "a", "2024-03-01 09:59:59"),  # before it
+        ("3", "b", "2020-01-01 00:00:00"),  # no signup to compare with
+        ("4", "unknown", "2020-01-01 00:00:00"),
+        (None, None, "2020-01-01 00:00:00"),
+        ("5", "a", None),
+        *[(str(i), "guest", f"2023-12-31 23:{i % 60:02}:00") for i in range(100, 400)],
+        *[("6", "guest", "2023-12-31 00:00:00")] * 3,
+    ]
+    rows = _times(spark.createDataFrame(orders, "order_id string, customer_id string, order_timestamp string"), "order_timestamp")
+    report = qa.check_order_after_signup(rows, customers).collect()
+    assert [(r.rows_checked, r.violations) for r in report] == [(306, 304)]
+
+
+def test_join_in_parts_is_a_left_join(spark):
+    rows = spark.createDataFrame([(i, "hot" if i % 3 else None if i % 2 else str(i % 5)) for i in range(300)] * 2, "n long, k string")
+    table = spark.createDataFrame([("hot", 1), ("2", 2), ("unused", 3), (None, 4)], "k string, v long")
+    both = [sorted(map(tuple, df.select("n", "k", "v").collect()), key=repr) for df in (join_in_parts(rows, table, "k", ["n"]), rows.join(table, "k", "left"))]
+    assert both[0] == both[1] and len(both[0]) == 600
