@@ -3,9 +3,9 @@
 A dimension is broadcast only after counting that it holds at most
 ``max_rows`` rows; a larger table is returned unchanged, so the join falls
 back to a shuffled join chosen by the optimizer. A parameter grid (scenario
-rows, spend multipliers) is expanded into every row of a frame as a literal
-array after the same check, without a join. A large table whose key may be very
-frequent in the rows that look it up is joined in parts.
+rows, spend multipliers) is packed into blocks that rows join by number. A large
+table whose key may be very frequent in the rows that look it up is joined in
+parts.
 """
 
 from __future__ import annotations
@@ -23,29 +23,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df
 
 
-class ParameterTableTooLarge(ValueError):
-    """Raised when a parameter grid holds more rows than a grid should."""
+def with_parameter_rows(df: DataFrame, params: DataFrame, block_rows: int = 1000) -> DataFrame:
+    """Every row of ``df`` once per row of the parameter table ``params``.
 
-
-def with_parameter_rows(df: DataFrame, params: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Every row of ``df`` once per row of the small parameter table ``params``.
-
-    The parameter table is counted first and must hold at most ``max_rows``
-    rows; its rows become one literal array that each row of ``df`` explodes,
-    so the grid is built inside the scan of ``df`` without a join.
+    Parameter rows are packed into blocks of about ``block_rows``. Each row of
+    ``df`` joins every block by its number and then unpacks it, so the parameters
+    may be of any number and work is dealt by block. No parameters give no rows.
     """
-    if params.limit(max_rows + 1).count() > max_rows:
-        raise ParameterTableTooLarge(f"parameter table has more than {max_rows} rows")
-    fields = params.schema.fields
-    rows = params.collect()
-    if not rows:
-        return df.where(F.lit(False)).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    grid = F.array(
-        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
-    )
-    return df.withColumn("_param", F.explode(grid)).select(
-        *df.columns, *[F.col(f"_param.{f.name}").alias(f.name) for f in fields]
-    )
+    blocks = max(1, -(-params.count() // block_rows))
+    number = F.pmod(F.xxhash64(*params.columns), F.lit(blocks)).cast("int")
+    packed = params.groupBy(number.alias("_block")).agg(F.collect_list(F.struct(*params.columns)).alias("_params"))
+    numbered = df.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return numbered.join(packed, "_block").select(*df.columns, F.inline("_params"))
 
 
 def join_in_parts(rows: DataFrame, table: DataFrame, key: str, spread: list[str], parts: int = 64) -> DataFrame:

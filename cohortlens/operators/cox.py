@@ -1,17 +1,16 @@
 """Cox proportional-hazards churn model fitted by Newton's method on Spark.
 
 Each Newton step is one distributed aggregate over the customer rows: with
-w = exp(z . beta), sums of w, w z and w z z' per distinct duration, over all
-rows and over churned rows. Durations have two decimals, so this per-duration
-table is small whatever the number of customers, and it is the only thing that
-reaches the driver. Risk sets are reverse cumulative sums of that table.
-
-Tied durations use Efron's approximation (Breslow's on request). Efron needs,
-per duration with d events, sums over l = 0..d-1 of functions of
-phi_l = R - (l / d) E. When the total number of events is small they are
-computed on the driver from the per-duration table; above
-``driver_event_limit`` the l-terms are exploded in chunks on Spark so a huge
-tie is spread over many tasks.
+v = exp(z . beta) over the numeric covariates z, sums of v, v z and v z z' per
+distinct duration, channel and outcome. A channel's own part of the hazard is
+the same for all its customers, so it is multiplied in afterwards. Durations
+have two decimals, so this table is small whatever the number of customers, and
+it is the only thing that reaches the driver. Risk sets are reverse cumulative
+sums of that table.
+
+Tied durations use Efron's approximation (Breslow's on request), whose sums
+over the ties of a duration take a bounded number of steps however many
+customers share it.
 
 Covariates are centred and scaled for the iterations; coefficients and
 standard errors are reported in original units. The partial likelihood does
@@ -27,15 +26,17 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ..functions.ranking import rank_desc
 from ..plans.workspace import durable
 
 NUMERIC = ("m0_gross_order_value", "m0_discount_share")
 CATEGORICAL = "acquisition_channel_id"
-DRIVER_EVENT_LIMIT = 2_000_000
-EXPLODE_CHUNK = 50_000
+
+# The last ties of a duration are summed one by one, the others as integrals over these points.
+LAST_TIES = 1024
+NODES, NODE_WEIGHTS = np.polynomial.legendre.leggauss(12)
 
 
 class CoxFitError(ValueError):
@@ -57,124 +58,78 @@ def cox_rows(
     return kept.join(channels.select(categorical).distinct(), categorical, "left_semi")
 
 
-def design(rows: DataFrame, numeric: Sequence[str], categorical: str) -> tuple[list[str], list[F.Column], list]:
-    """Covariate names, columns in original units and the category levels."""
-    levels = sorted(r[0] for r in rows.select(categorical).distinct().collect() if r[0] is not None)
-    names = list(numeric) + [f"{categorical}_{lv}" for lv in levels[1:]]
-    cols = [F.col(c).cast("double") for c in numeric] + [
-        F.when(F.col(categorical) == lv, 1.0).otherwise(0.0) for lv in levels[1:]
-    ]
-    return names, cols, levels
+def _moments(frame: DataFrame, beta: np.ndarray, numeric: int, levels: dict[str | None, np.ndarray]) -> dict[str, np.ndarray]:
+    """Sums at ``beta`` per distinct duration, longest first.
 
+    ``d`` customers churned at ``t``; ``x`` is the sum of their covariates, ``e0``
+    to ``e2`` are their sums of w, w x and w x x' with w = exp(x . beta), and
+    ``s0`` to ``s2`` those of all customers. ``levels`` holds the covariates that
+    depend on the category alone, which follow the ``numeric`` ones.
+    """
+    z = [F.col(f"z{j}") for j in range(numeric)]
+    pairs = [(j, k) for j in range(numeric) for k in range(j, numeric)]
+    weighed = frame.withColumn("v", F.exp(sum((c * float(b) for c, b in zip(z, beta)), F.lit(0.0))))
+    v = F.col("v")
+    sums = [F.count("*"), F.sum(v), *(F.sum(c) for c in z), *(F.sum(v * c) for c in z), *(F.sum(v * z[j] * z[k]) for j, k in pairs)]
+    groups = weighed.groupBy("t", "e", "level").agg(*(c.alias(f"s{i}") for i, c in enumerate(sums))).collect()
+
+    found = np.array([r[3:] for r in groups], dtype="float64").reshape(len(groups), len(sums))
+    n, total = found[:, 0], found[:, 1]
+    plain, first, products = np.split(found[:, 2:], [numeric, 2 * numeric], axis=1)
+    second = np.zeros((len(groups), numeric, numeric))
+    for i, (j, k) in enumerate(pairs):
+        second[:, j, k] = second[:, k, j] = products[:, i]
+    own = np.array([levels[r["level"]] for r in groups]).reshape(len(groups), -1)
+    mixed = np.einsum("gj,gk->gjk", first, own)
+    outer = np.einsum("g,gj,gk->gjk", total, own, own)
+    factor = np.exp(own @ beta[numeric:])
+    x = np.hstack([plain, n[:, None] * own])
+    w0 = factor * total
+    w1 = factor[:, None] * np.hstack([first, total[:, None] * own])
+    w2 = factor[:, None, None] * np.block([[second, mixed], [mixed.transpose(0, 2, 1), outer]])
+
+    times, at = np.unique([-r["t"] for r in groups], return_inverse=True)
+    churned = np.array([r["e"] == 1 for r in groups], dtype=bool)
+
+    def per_time(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(times), *values.shape[1:]))
+        np.add.at(out, at[rows], values[rows])
+        return out
 
-def _pairs(p: int) -> list[tuple[int, int]]:
-    return [(j, k) for j in range(p) for k in range(j, p)]
+    everyone = np.ones(len(groups), dtype=bool)
+    sums_of = {"d": n, "x": x, "e0": w0, "e1": w1, "e2": w2}
+    return {
+        "t": -times,
+        **{name: per_time(values, churned) for name, values in sums_of.items()},
+        **{name: per_time(values, everyone) for name, values in {"s0": w0, "s1": w1, "s2": w2}.items()},
+    }
 
 
-def _moments(frame: DataFrame, beta: np.ndarray, p: int) -> dict:
-    """Per-duration sums at ``beta``, sorted by duration descending.
+def tie_sums(ties: int, at_risk: float, tied: float, efron: bool = True) -> np.ndarray:
+    """Sums over l = 0 to ``ties - 1`` of ln p, 1/p, u/p, 1/p^2, u/p^2 and u^2/p^2, with u = l / ties and p = at_risk - u tied.
 
-    The weights are projected once so that the aggregate holds only plain
-    column sums, which keeps its generated code small.
+    Without ``efron``, u is 0. The last terms may change fast and are added one
+    by one. The sum of the others is their integral, taken over stretches that
+    double in length, less a correction at both ends; it is exact to about 14
+    digits. So even a billion ties take a few thousand steps.
     """
-    eta = sum((F.col(f"z{j}") * float(beta[j]) for j in range(p)), F.lit(0.0))
-    base = frame.select(
-        "t", F.col("e").cast("double").alias("e"), *[f"z{j}" for j in range(p)], eta.alias("eta")
-    ).withColumn("w", F.exp("eta")).withColumn("ew", F.col("e") * F.col("w"))
-    e, w, ew = F.col("e"), F.col("w"), F.col("ew")
-    aggs = [
-        F.sum(e).alias("d"),
-        F.sum(e * F.col("eta")).alias("xeta"),
-        F.sum(w).alias("s0"),
-        F.sum(ew).alias("e0"),
-    ]
-    for j in range(p):
-        z = F.col(f"z{j}")
-        aggs += [F.sum(w * z).alias(f"s1_{j}"), F.sum(ew * z).alias(f"e1_{j}"), F.sum(e * z).alias(f"x_{j}")]
-    for j, k in _pairs(p):
-        zz = F.col(f"z{j}") * F.col(f"z{k}")
-        aggs += [F.sum(w * zz).alias(f"s2_{j}_{k}"), F.sum(ew * zz).alias(f"e2_{j}_{k}")]
-    rows = base.groupBy("t").agg(*aggs).collect()
-    rows.sort(key=lambda r: -r["t"])
-
-    def get(key: str) -> np.ndarray:
-        return np.array([r[key] for r in rows], dtype="float64")
-
-    m = {"t": get("t"), "d": get("d"), "xeta": get("xeta"), "s0": get("s0"), "e0": get("e0")}
-    m["s1"] = np.stack([get(f"s1_{j}") for j in range(p)], axis=1)
-    m["e1"] = np.stack([get(f"e1_{j}") for j in range(p)], axis=1)
-    m["x"] = np.stack([get(f"x_{j}") for j in range(p)], axis=1)
-    s2 = np.zeros((len(rows), p, p))
-    e2 = np.zeros((len(rows), p, p))
-    for j, k in _pairs(p):
-        s2[:, j, k] = s2[:, k, j] = get(f"s2_{j}_{k}")
-        e2[:, j, k] = e2[:, k, j] = get(f"e2_{j}_{k}")
-    m["s2"], m["e2"] = s2, e2
-    return m
-
-
-def _tie_sums_local(d: np.ndarray, r0: np.ndarray, e0: np.ndarray, efron: bool) -> np.ndarray:
-    """Per duration: sum ln phi, 1/phi, u/phi, 1/phi^2, u/phi^2, u^2/phi^2 with u = l/d."""
-    out = np.zeros((len(d), 6))
-    for i in range(len(d)):
-        n = int(round(d[i]))
-        if n <= 0:
-            continue
-        u = np.arange(n, dtype="float64") / n if efron else np.zeros(n)
-        phi = r0[i] - u * e0[i]
-        inv = 1.0 / phi
-        inv2 = inv * inv
-        out[i] = [np.log(phi).sum(), inv.sum(), (u * inv).sum(), inv2.sum(), (u * inv2).sum(), (u * u * inv2).sum()]
-    return out
-
-
-def _tie_sums_spark(
-    spark: SparkSession, d: np.ndarray, r0: np.ndarray, e0: np.ndarray, efron: bool, chunk: int = EXPLODE_CHUNK
-) -> np.ndarray:
-    """The same sums with the l-terms exploded in chunks across tasks."""
-    schema = StructType(
-        [
-            StructField("i", LongType()),
-            StructField("d", LongType()),
-            StructField("r0", DoubleType()),
-            StructField("e0", DoubleType()),
-        ]
-    )
-    rows = [Row(i, int(round(d[i])), float(r0[i]), float(e0[i])) for i in range(len(d)) if d[i] > 0]
-    out = np.zeros((len(d), 6))
-    if not rows:
-        return out
-    table = spark.createDataFrame(rows, schema)
-    chunks = table.select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("d") - 1) / chunk).cast("long"))).alias("c")
-    ).repartition("i", "c")
-    terms = chunks.select(
-        "i",
-        "d",
-        "r0",
-        "e0",
-        F.explode(
-            F.sequence(F.col("c") * chunk, F.least(F.col("d"), (F.col("c") + 1) * chunk) - 1)
-        ).alias("l"),
-    )
-    u = (F.col("l") / F.col("d")) if efron else F.lit(0.0)
-    phi = F.col("r0") - u * F.col("e0")
-    sums = (
-        terms.select("i", u.alias("u"), phi.alias("phi"))
-        .groupBy("i")
-        .agg(
-            F.sum(F.log("phi")).alias("a"),
-            F.sum(1.0 / F.col("phi")).alias("b"),
-            F.sum(F.col("u") / F.col("phi")).alias("c"),
-            F.sum(1.0 / (F.col("phi") * F.col("phi"))).alias("e"),
-            F.sum(F.col("u") / (F.col("phi") * F.col("phi"))).alias("f"),
-            F.sum(F.col("u") * F.col("u") / (F.col("phi") * F.col("phi"))).alias("g"),
-        )
-        .collect()
-    )
-    for r in sums:
-        out[r["i"]] = [r["a"], r["b"], r["c"], r["e"], r["f"], r["g"]]
-    return out
+
+    def terms(left: np.ndarray) -> np.ndarray:
+        u = (ties - left) / ties if efron else np.zeros_like(left)
+        p = at_risk - tied + tied * left / ties if efron else np.full_like(left, at_risk)
+        return np.array([np.log(p), 1 / p, u / p, 1 / p**2, u / p**2, (u / p) ** 2])
+
+    last = min(ties, LAST_TIES)
+    total = terms(np.arange(1.0, last + 1)).sum(axis=1)
+    if ties > last:
+        low, end = last + 0.5, ties + 0.5
+        while low < end:
+            high = min(2 * low, end)
+            total += terms((low + high) / 2 + (high - low) / 2 * NODES) @ NODE_WEIGHTS * (high - low) / 2
+            low = high
+        near, next_near, far, next_far = terms(np.array([last, last + 1.0, ties, ties + 1.0])).T
+        total -= ((near - next_near) - (far - next_far)) / 24
+    return total
 
 
 class Likelihood(NamedTuple):
@@ -193,18 +148,17 @@ class Likelihood(NamedTuple):
     scores: np.ndarray
 
 
-def _evaluate(frame: DataFrame, beta: np.ndarray, p: int, efron: bool, driver_event_limit: int) -> Likelihood:
-    m = _moments(frame, beta, p)
+def _evaluate(frame: DataFrame, beta: np.ndarray, numeric: int, levels: dict[str | None, np.ndarray], efron: bool) -> Likelihood:
+    m = _moments(frame, beta, numeric, levels)
     r0 = np.cumsum(m["s0"])
     r1 = np.cumsum(m["s1"], axis=0)
     r2 = np.cumsum(m["s2"], axis=0)
     d = m["d"]
-    if d.sum() <= driver_event_limit:
-        ts = _tie_sums_local(d, r0, m["e0"], efron)
-    else:
-        ts = _tie_sums_spark(frame.sparkSession, d, r0, m["e0"], efron)
+    ts = np.zeros((len(d), 6))
+    for i in np.flatnonzero(d):
+        ts[i] = tie_sums(int(d[i]), r0[i], m["e0"][i], efron)
     slog, s01, s11, s02, s12, s22 = (ts[:, i] for i in range(6))
-    loglik = float(m["xeta"].sum() - slog.sum())
+    loglik = float((m["x"] @ beta).sum() - slog.sum())
     e1 = m["e1"]
     scores = m["x"] - (r1 * s01[:, None] - e1 * s11[:, None])
     info = (
@@ -220,6 +174,7 @@ def _evaluate(frame: DataFrame, beta: np.ndarray, p: int, efron: bool, driver_ev
 class Fit(NamedTuple):
     """The maximum over scaled covariates: coefficients, their covariance, the covariates' scales and the likelihood there."""
 
+    names: list[str]
     beta: np.ndarray
     covariance: np.ndarray
     scale: np.ndarray
@@ -236,43 +191,48 @@ class Fit(NamedTuple):
 
 def fit_cox(
     rows: DataFrame,
-    names: list[str],
-    cols: list[F.Column],
+    names: Sequence[str],
+    cols: Sequence[F.Column],
+    categorical: str | None = None,
     duration: str = "observed_duration_t",
     event: str = "event_churned_e",
     ties: str = "efron",
     tol: float = 1e-10,
     max_iter: int = 60,
     max_abs_coef: float = 30.0,
-    driver_event_limit: int = DRIVER_EVENT_LIMIT,
 ) -> Fit:
     """The coefficients that maximize the partial likelihood.
 
-    ``rows`` is read once per Newton step, so it should be materialized
-    (``model_rows`` does that).
+    Covariates are the numeric ``cols``, then one for each value of
+    ``categorical`` but the first. ``rows`` is read once per Newton step, so it
+    should be materialized (``model_rows`` does that).
     """
     if ties not in ("efron", "breslow"):
         raise ValueError("ties must be 'efron' or 'breslow'")
-    p = len(cols)
+    level = F.col(categorical).cast("string") if categorical else F.lit(None).cast("string")
+    stats = rows.agg(*(F.avg(c) for c in cols), *(F.stddev_samp(c) for c in cols)).first() if cols else ()
+    sizes = {r["level"]: r["count"] for r in rows.groupBy(level.alias("level")).count().collect()}
+    known = sorted(v for v in sizes if v is not None)
+    names = [*names, *(f"{categorical}_{v}" for v in known[1:])]
+    p, numeric, n = len(names), len(cols), sum(sizes.values())
     if p == 0:
         raise CoxFitError("no covariates")
-    stats = rows.agg(
-        *[F.avg(c).alias(f"m{j}") for j, c in enumerate(cols)],
-        *[F.stddev_samp(c).alias(f"s{j}") for j, c in enumerate(cols)],
-    ).first()
-    mean = np.array([stats[f"m{j}"] or 0.0 for j in range(p)])
-    sd = np.array([stats[f"s{j}"] or 0.0 for j in range(p)])
+    share = np.array([sizes[v] / n for v in known[1:]])
+    mean = np.array([*(v or 0.0 for v in stats[:numeric]), *share])
+    sd = np.array([*(v or 0.0 for v in stats[numeric:]), *np.sqrt(share * (1 - share) * n / max(1, n - 1))])
     constant = [names[j] for j in range(p) if not sd[j] > 0]
     if constant:
         raise CoxFitError(f"singular information matrix: constant covariates {constant}")
+    levels = {v: (np.array([v == other for other in known[1:]], dtype=float) - share) / sd[numeric:] for v in sizes}
     frame = rows.select(
         F.col(duration).cast("double").alias("t"),
         F.col(event).cast("int").alias("e"),
+        level.alias("level"),
         *[((c - float(mean[j])) / float(sd[j])).alias(f"z{j}") for j, c in enumerate(cols)],
     )
     efron = ties == "efron"
     beta = np.zeros(p)
-    best = _evaluate(frame, beta, p, efron, driver_event_limit)
+    best = _evaluate(frame, beta, numeric, levels, efron)
     if best.d.sum() <= 0:
         raise CoxFitError("no events: the partial likelihood has no maximum")
     for _ in range(max_iter):
@@ -285,7 +245,7 @@ def fit_cox(
         scale = 1.0
         while True:
             trial = beta + scale * step
-            found = _evaluate(frame, trial, p, efron, driver_event_limit)
+            found = _evaluate(frame, trial, numeric, levels, efron)
             if found.loglik >= best.loglik - 1e-12 * max(1.0, abs(best.loglik)) or scale < 1e-6:
                 break
             scale /= 2
@@ -299,7 +259,7 @@ def fit_cox(
         raise CoxFitError("Newton iterations did not converge")
     if np.linalg.cond(best.information) > 1e12:
         raise CoxFitError("singular information matrix")
-    return Fit(beta, np.linalg.inv(best.information), sd, best)
+    return Fit(names, beta, np.linalg.inv(best.information), sd, best)
 
 
 SUMMARY_SCHEMA = StructType(
@@ -343,7 +303,6 @@ def cox_ph(
     numeric: Sequence[str] = NUMERIC,
     categorical: str = CATEGORICAL,
     ties: str = "efron",
-    driver_event_limit: int = DRIVER_EVENT_LIMIT,
     rows: DataFrame | None = None,
 ) -> DataFrame:
     """Coefficient, hazard ratio, standard error and Wald p-value per covariate.
@@ -353,9 +312,8 @@ def cox_ph(
     maximum exists. ``rows`` may pass in ``model_rows`` already built.
     """
     rows = rows if rows is not None else model_rows(survival, channels, numeric, categorical)
-    names, cols, _ = design(rows, numeric, categorical)
-    fit = fit_cox(rows, names, cols, ties=ties, driver_event_limit=driver_event_limit)
-    return _summary(rows.sparkSession, names, fit.coef, fit.se)
+    fit = fit_cox(rows, numeric, [F.col(c).cast("double") for c in numeric], categorical, ties=ties)
+    return _summary(rows.sparkSession, fit.names, fit.coef, fit.se)
 
 
 def proportionality_check(
@@ -370,8 +328,7 @@ def proportionality_check(
     duration, which the fit already has. Fails when the model has no fit.
     """
     rows = model_rows(survival, channels, numeric, categorical)
-    names, cols, _ = design(rows, numeric, categorical)
-    fit = fit_cox(rows, names, cols)
+    fit = fit_cox(rows, numeric, [F.col(c).cast("double") for c in numeric], categorical)
     t, d = fit.at.t, fit.at.d
     events = float(d.sum())
     since = t - (d * t).sum() / events
@@ -379,7 +336,7 @@ def proportionality_check(
     slopes = events * fit.covariance @ (since @ fit.at.scores) / fit.scale
     variances = events * fit.se**2
     out = []
-    for name, slope, variance in zip(names, slopes, variances, strict=True):
+    for name, slope, variance in zip(fit.names, slopes, variances, strict=True):
         if spread > 0:
             chi = float(slope**2 / (variance * spread))
             out.append((name, int(events), float(slope / spread), chi, math.erfc(math.sqrt(chi / 2))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cohortlens.functions.joins import join_in_parts
+from cohortlens.functions.joins import join_in_parts, with_parameter_rows
 from cohortlens.operators import quality as qa
 
 
@@ -80,3 +80,14 @@ def test_each_rule_of_the_projection_finds_its_fault(spark):
         "survival_non_increasing": (4, 1),
         "dcf_within_nominal": (3, 1),
     }
+
+
+def test_each_row_meets_every_parameter_once(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "name string")
+    params = spark.range(257).selectExpr("id AS n", "nullif(id % 5, 0) AS rest").union(spark.sql("SELECT 7L, 2L"))
+    for block_rows in (10, 1000):
+        got = with_parameter_rows(rows, params, block_rows)
+        assert got.columns == ["name", "n", "rest"]
+        counted = {tuple(r[:2]): r["count"] for r in got.groupBy("name", "n").count().collect()}
+        assert counted == {(name, n): (1 + (name == "b")) * (1 + (n == 7)) for name in ("a", "b", None) for n in range(257)}
+    assert with_parameter_rows(rows, params.limit(0)).count() == 0

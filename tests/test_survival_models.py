@@ -103,15 +103,33 @@ def test_weibull_without_events_fails(spark):
 
 
 @pytest.mark.parametrize("ties,coef,se", [("efron", 1.5721, 0.4124), ("breslow", 1.5092, 0.4096)])
-@pytest.mark.parametrize("driver_limit", [cox.DRIVER_EVENT_LIMIT, 0])
-def test_cox_single_covariate(remission, ties, coef, se, driver_limit):
-    fit = cox.fit_cox(remission, ["control"], [F.col("control")], ties=ties, driver_event_limit=driver_limit)
+def test_cox_single_covariate(remission, ties, coef, se):
+    fit = cox.fit_cox(remission, ["control"], [F.col("control")], ties=ties)
     b, s = fit.coef, fit.se
     assert b[0] == pytest.approx(coef, abs=5e-4)
     assert math.exp(b[0]) == pytest.approx(math.exp(coef), rel=1e-3)
     assert s[0] == pytest.approx(se, abs=5e-4)
 
 
+def test_a_category_counts_like_a_column_of_zeros_and_ones(remission):
+    as_number = cox.fit_cox(remission, ["control"], [F.col("control")])
+    as_category = cox.fit_cox(remission, [], [], "acquisition_channel_id")
+    assert as_category.names == ["acquisition_channel_id_treated"]
+    assert as_category.coef[0] == pytest.approx(-as_number.coef[0], rel=1e-8)
+    assert as_category.se[0] == pytest.approx(as_number.se[0], rel=1e-8)
+
+
+@pytest.mark.parametrize("ties", [1, 7, 1024, 1025, 5000, 3_000_000])
+@pytest.mark.parametrize("others", [0.0, 1e-3, 2.5, 1e9])
+@pytest.mark.parametrize("efron", [True, False])
+def test_tie_sums_equal_adding_every_tie(ties, others, efron):
+    tied = 1.3 * ties
+    u = np.arange(ties) / ties * efron
+    p = others + tied * (1 - u)
+    expected = [math.fsum(v) for v in (np.log(p), 1 / p, u / p, 1 / p**2, u / p**2, (u / p) ** 2)]
+    assert cox.tie_sums(ties, others + tied, tied, efron) == pytest.approx(expected, rel=1e-9)
+
+
 def _naive_efron(t, e, x, beta):
     """Efron log partial likelihood written directly from its definition."""
     ll = 0.0
