@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.llm.tables import running_total, stored
+from cohortlens.llm.tables import lookup, running_total, stored
 
 # Nodes of an array, and words or lists of words that are added up together, as powers of two.
 ARRAY_BITS = 10
@@ -164,12 +164,12 @@ def manifest(leaves: DataFrame, id_col: str = "doc_id", group_col: str = "lang",
 
     sizes = words.groupBy("tree").agg(F.sum(F.bit_count("bits")).alias("size"))
     nodes = placed.filter("slot IS NOT NULL").groupBy("tree", "slot").agg(F.min("digest").alias("digest"))
-    proofs, subroots = grow(nodes.join(sizes, "tree"))
+    proofs, subroots = grow(lookup(nodes, sizes, "tree", F.col("slot")))
     one = F.lit("").alias("tree")
     ranked = stored(running_total(subroots.withColumn("one", F.lit(1)), ["tree"], "one", "slot"))
     above, top = grow(ranked.select(one, "slot", F.col("top").alias("digest"), F.lit(ranked.count()).cast("long").alias("size")))
     root = F.lit(bytes(top.first().top)) if top.count() else F.lit(None).cast("binary")
     tops = ranked.join(above.select("slot", "proof"), "slot").select("tree", F.col("top").alias("subroot"), root.alias("root"), F.col("proof").alias("last"))
-    found = placed.join(proofs, ["tree", "slot"], "left").join(tops, "tree", "left")
+    found = lookup(placed.join(proofs, ["tree", "slot"], "left"), tops, "tree", F.col("slot"))
     proof, subroot, root = F.concat("proof", "last").alias("proof"), F.when(F.col("slot").isNotNull(), F.col("subroot")).alias("subroot"), F.when(F.col("slot").isNotNull(), F.col("root")).alias("root")
     return found.select(*(F.col("row")[c].alias(c) for c in leaves.columns if c not in new), "slot", proof, subroot, root)

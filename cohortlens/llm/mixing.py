@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import stored
+from cohortlens.llm.tables import row_hash, stored
 
 # Larger rates are drawn as sums of independent draws, so that a short table of probabilities serves any rate.
 LARGEST_RATE = 16
@@ -54,7 +54,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", sou
     # Stored first: its true size then decides how it is joined.
     rates = stored(rates.select("rated", "draws", cumulated.alias("upto")))
 
-    packed = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), F.xxhash64(F.col(id_col), *docs.columns).alias("drawn"))
+    packed = docs.select(F.struct("*").alias("doc"), F.col(source_col).alias("source"), F.xxhash64(F.col(id_col), row_hash(docs)).alias("drawn"))
     packed = packed.join(rates, F.col("source").eqNullSafe(F.col("rated"))).select("doc", "drawn", "upto", F.explode(F.sequence(F.lit(1), "draws")).alias("draw"))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "drawn", "draw"), 11) / F.lit(2.0**53)
     count = F.size(F.filter("upto", lambda p: p <= F.col("uniform")))

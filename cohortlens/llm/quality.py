@@ -3,12 +3,14 @@
 Words get vectors by random indexing: each has a fixed sparse random vector,
 and a word's meaning is the sum of those of the words around it. A document is
 the mean of its words' vectors, which a small two-layer network turns into a
-probability. Words are runs of letters, digits or signs, hashed into a table
+probability. Vectors are added up over all documents, marked or not; only the
+network is fitted to a sample. Words are runs of letters, digits or signs, hashed into a table
 of fixed size, so the model stays small however many words a corpus has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,12 +35,16 @@ PIECE = 2**20
 
 
 def word_slots(text: bytes) -> np.ndarray:
-    """The table slot of each word of a text, in order."""
-    found = []
-    for at in range(0, len(text), PIECE):
+    """The table slot of each word of a text, in order. A word of more than ``PIECE`` bytes is read as several."""
+    found, at = [], 0
+    while at < len(text):
         codes = np.frombuffer(text[at : at + PIECE].lower(), np.uint8)
         kind = KIND[codes]
         starts = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
+        if at + codes.size < len(text) and starts.size > 1:
+            # The last word may go on, so the next piece begins with it.
+            codes, kind, starts = codes[: starts[-1]], kind[: starts[-1]], starts[:-1]
+        at += codes.size
         place = np.arange(codes.size) - np.repeat(starts, np.diff(np.r_[starts, codes.size]))
         hashes = np.add.reduceat((codes + np.uint64(1)) * POWER[place % POWER.size], starts)
         found.append((hashes >> np.uint64(40))[kind[starts] > 0] % SLOTS)
@@ -51,17 +57,45 @@ def index_vectors(slots: int = SLOTS, size: int = SIZE, seed: int = 0) -> np.nda
     return rng.choice([-1, 0, 1], (slots, size), p=[0.1, 0.8, 0.1]).astype(np.float32)
 
 
-def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
-    """Each slot's own vector plus the mean direction of the words within ``WINDOW`` places of it."""
-    index = index_vectors()
-    context = np.zeros_like(index)
-    words = np.concatenate([np.r_[t, np.full(WINDOW, -1)] for t in texts])
+def add_contexts(words: np.ndarray, index: np.ndarray, sums: np.ndarray) -> None:
+    """Add to each word's row of ``sums`` the vectors of the words within ``WINDOW`` places of it; -1 stands for no word."""
     for gap in range(1, WINDOW + 1):
         a, b = words[:-gap], words[gap:]
         both = (a >= 0) & (b >= 0)
         a, b = a[both], b[both]
         for dim in range(SIZE):
-            context[:, dim] += np.bincount(a, index[b, dim], SLOTS) + np.bincount(b, index[a, dim], SLOTS)
+            sums[:, dim] += np.bincount(a, index[b, dim], SLOTS) + np.bincount(b, index[a, dim], SLOTS)
+
+
+def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    index, sums = index_vectors(), np.zeros((SLOTS, SIZE))
+    waiting, held = [], 0
+    apart = np.full(WINDOW, -1)
+    for batch in batches:
+        for text in utf8(batch[0]):
+            waiting += [word_slots(text), apart]
+            held += waiting[-2].size
+            if held >= PIECE:
+                add_contexts(np.concatenate(waiting), index, sums)
+                waiting, held = [], 0
+    if waiting:
+        add_contexts(np.concatenate(waiting), index, sums)
+    used = np.flatnonzero(sums.any(axis=1))
+    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(sums[used, dim].astype(np.int64)) for dim in range(SIZE))], ["slot", *(f"d{dim}" for dim in range(SIZE))])
+
+
+def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Each slot's own vector plus the mean direction of the words near it, over all texts of ``docs``.
+
+    Each task adds up whole numbers in a table of fixed size, and Spark adds up
+    the tables by slot, so the result does not depend on how rows are dealt.
+    """
+    dims = [f"d{dim}" for dim in range(SIZE)]
+    parts = docs.select(text_col).mapInArrow(_contexts, ", ".join(f"{name} long" for name in ["slot", *dims]))
+    found = parts.groupBy("slot").agg(*(F.sum(d).alias(d) for d in dims)).toArrow()
+    index = index_vectors()
+    context = np.zeros((SLOTS, SIZE))
+    context[found["slot"].to_numpy()] = np.column_stack([found[d].to_numpy() for d in dims])
     length = lambda v: np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-6)
     return (index / length(index) + context / length(context)).astype(np.float32)
 
@@ -92,12 +126,10 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.logits(pooled(word_slots(text), self.vectors)[None])[0] / self.temperature, -30, 30))))
 
 
-def fit(sample: list[tuple[bytes, int]], hidden: int = 32, epochs: int = 60, seed: int = 0) -> QualityModel:
+def fit(sample: list[tuple[bytes, int]], vectors: np.ndarray, hidden: int = 32, epochs: int = 60, seed: int = 0) -> QualityModel:
     """Train on four fifths of ``sample``; the rest sets the temperature of the probabilities."""
     rng = np.random.default_rng(seed)
-    texts = [word_slots(t) for t, _ in sample]
-    vectors = word_vectors(texts) if texts else index_vectors()
-    x = np.array([pooled(t, vectors) for t in texts], np.float32).reshape(-1, SIZE + 2)
+    x = np.array([pooled(word_slots(t), vectors) for t, _ in sample], np.float32).reshape(-1, SIZE + 2)
     y = np.array([label for _, label in sample], np.float32)
     centre, scale = (x.mean(0), x.std(0) + 1e-4) if len(x) else (np.zeros(SIZE + 2), np.ones(SIZE + 2))
     layers = [rng.normal(0, SIZE**-0.5, (SIZE + 2, hidden)), np.zeros(hidden), rng.normal(0, hidden**-0.5, hidden), np.zeros(1)]
@@ -121,10 +153,15 @@ def fit(sample: list[tuple[bytes, int]], hidden: int = 32, epochs: int = 60, see
 
 
 def train(docs: DataFrame, labels: DataFrame, allowed: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", rows: int = 6000, text_bytes: int = 30_000) -> QualityModel:
-    """Fit on at most ``rows`` labelled documents of at most ``text_bytes``, among those ``allowed``."""
-    marks = labels.select(F.col(id_col).alias("labelled"), F.col(label_col).cast("int").alias("mark"))
-    known = docs.select(id_col, text_col).join(marks.dropDuplicates(["labelled"]), F.col(id_col) == F.col("labelled"))
-    return fit(labelled_sample(known, id_col, text_col, "mark", allowed, rows, text_bytes))
+    """A model whose word vectors come from all ``docs``.
+
+    Its network is fitted to at most ``rows`` labelled documents of at most
+    ``text_bytes``, among those ``allowed``. A document with different labels
+    counts as bad.
+    """
+    marks = labels.groupBy(F.col(id_col).alias("labelled")).agg(F.min(F.col(label_col).cast("int")).alias("mark"))
+    known = docs.select(id_col, text_col).join(marks, F.col(id_col) == F.col("labelled"))
+    return fit(labelled_sample(known, id_col, text_col, "mark", allowed, rows, text_bytes), word_vectors(docs, text_col))
 
 
 def quality_score(spark: SparkSession, text: Column, model: QualityModel) -> Column:

@@ -71,17 +71,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column, parts: i
     return dealt.join(answers, ["_part", key], "left").drop("_part")
 
 
+def row_hash(docs: DataFrame) -> Column:
+    """A hash of all columns of a row; maps, which Spark does not hash, go in as JSON."""
+    return F.xxhash64(*(F.to_json(f.name) if "map<" in f.dataType.simpleString() else F.col(f.name) for f in docs.schema))
+
+
 def keep_rows(docs: DataFrame, keys: list[Column], kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``keys`` are in ``kept``, one for each key.
 
     ``kept`` has as many columns as there are keys, in their order. Null keys
-    are equal to each other. Rows that repeat a key are copies; one stays.
+    are equal to each other. Of rows that repeat a key, the one
+    with the smallest hash of all its columns stays, so reruns agree.
     """
     names = [f"_key{i}" for i in range(len(keys))]
-    packed = docs.select(F.struct("*").alias("_row"), *(k.alias(n) for k, n in zip(keys, names, strict=True)))
+    packed = docs.select(F.struct("*").alias("_row"), row_hash(docs).alias("_hash"), *(k.alias(n) for k, n in zip(keys, names, strict=True)))
     wanted = kept.toDF(*(f"{n}_kept" for n in names))
     same = [packed[n].eqNullSafe(wanted[f"{n}_kept"]) for n in names]
-    first = F.row_number().over(Window.partitionBy(*names).orderBy(F.lit(0)))
+    first = F.row_number().over(Window.partitionBy(*names).orderBy("_hash"))
     return packed.join(wanted, same, "left_semi").withColumn("_nth", first).filter("_nth = 1").select("_row.*")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter
@@ -65,6 +66,30 @@ def test_sources_appear_at_their_target_weights(spark):
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
+def test_documents_repeat_as_often_as_poisson_numbers_do(spark):
+    # A map cannot be hashed, and a column is named like one of the result's.
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.create_map(F.lit("k"), "id").alias("tags"), F.lit(9).alias("copy"))
+    mixed = mixing.mix_sources(docs, spark.createDataFrame([("s", 1.0)], "source string, weight double"), size=1.7)
+    times = Counter(Counter(r.doc_id for r in mixed.select("doc_id").collect()).values())
+    times[0] = 6000 - sum(times.values())
+    expected = [6000 * math.exp(-1.7) * 1.7**k / math.factorial(k) for k in range(6)]
+    assert sum((times[k] - n) ** 2 / n for k, n in enumerate(expected)) < 25
+
+
+def test_rules_agree_with_a_scan_of_all_of_them(spark):
+    rng = random.Random(2)
+    host = lambda n: ".".join(rng.choices("ab", k=rng.randrange(1, n)))
+    path = lambda n: "".join(rng.choices(["/", "/", "x", "y"], k=rng.randrange(n)))
+    rules = {(r.host, r.path): r for r in (url_filter.Rule(rng.choice(["allow", "block"]), host(4), "/" + path(4)) for _ in range(60))}
+    urls = [f"http://{host(6)}/{path(7)}" for _ in range(500)]
+    judged = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_filter.judge_url(spark, F.col("url"), list(rules.values())).alias("j")).collect()
+    for r in judged:
+        name, at = r.j.host, r.j.path
+        fits = [x for x in rules.values() if ("." + name).endswith("." + x.host) and at.startswith(x.path)]
+        best = max(fits, key=lambda x: (len(x.host) + len(x.path), len(x.host)), default=None)
+        assert (r.j.rule, r.j.verdict) == ((best.host + best.path, best.verdict) if best else (None, "allow"))
+
+
 def test_longest_rule_decides(spark):
     Rule = url_filter.Rule
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "Example.org", "/en/1"), Rule("allow", "a.com"), Rule("block", "a.com")]

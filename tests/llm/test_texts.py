@@ -5,12 +5,14 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import xxhash
 from pyspark.sql import functions as F
 
 from cohortlens.llm import exact_dedup, language_id, language_model, pieces, quality, simhash_dedup, training
@@ -154,6 +156,41 @@ def test_models_tell_held_out_texts_apart(spark, small):
     assert all(r.l.lang == "und" and r.l.score == 0 and 0 <= r.q <= 1 for r in judged)
 
 
+def test_word_vectors_sum_the_neighbours_of_every_document(spark):
+    texts = ["a b c a", "", None, "b a", "c 12 a!", "a"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    index, near = quality.index_vectors().astype(float), {}
+    for text in texts:
+        words = quality.word_slots((text or "").encode()).tolist()
+        for i, word in enumerate(words):
+            near[word] = near.get(word, 0) + sum(index[words[j]] for j in range(max(0, i - 2), min(len(words), i + 3)) if j != i)
+    unit = lambda v: v / max(np.linalg.norm(v), 1e-6)
+    vectors = quality.word_vectors(docs)
+    for word, context in near.items():
+        assert np.allclose(vectors[word], unit(index[word]) + unit(context), atol=1e-5)
+
+
+def test_words_are_whole_across_the_pieces_of_a_long_text(monkeypatch):
+    text = b"some words, 12 of them  (made up) " * 9
+    whole = quality.word_slots(text)
+    monkeypatch.setattr(quality, "PIECE", 11)
+    assert quality.word_slots(text).tolist() == whole.tolist()
+
+
+def test_fingerprints_follow_their_definition(spark):
+    texts = ["One two THREE four five", "a b", "", None, "x x x x x x x", "é É  ü\tz\n" * 30, " ".join(str(i % 37) for i in range(500))]
+
+    def expected(text):
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r["print"] % 2**64 for r in simhash_dedup.near_duplicates(docs).collect()}
+    assert found == {i: expected(text) for i, text in enumerate(texts)}
+
+
 def test_training_rows_are_bounded_though_ids_repeat(spark):
     # Made-up documents that all share an id, and a column that is named like one of the sample's own.
     docs = spark.range(50).select(F.lit(1).alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("xx").alias("lang"), F.lit(0).alias("id"))
