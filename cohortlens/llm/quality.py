@@ -57,18 +57,25 @@ def index_vectors(slots: int = SLOTS, size: int = SIZE, seed: int = 0) -> np.nda
     return rng.choice([-1, 0, 1], (slots, size), p=[0.1, 0.8, 0.1]).astype(np.float32)
 
 
-def add_contexts(words: np.ndarray, index: np.ndarray, sums: np.ndarray) -> None:
-    """Add to each word's row of ``sums`` the vectors of the words within ``WINDOW`` places of it; -1 stands for no word."""
-    for gap in range(1, WINDOW + 1):
-        a, b = words[:-gap], words[gap:]
-        both = (a >= 0) & (b >= 0)
-        a, b = a[both], b[both]
-        for dim in range(SIZE):
-            sums[:, dim] += np.bincount(a, index[b, dim], SLOTS) + np.bincount(b, index[a, dim], SLOTS)
+def add_contexts(words: np.ndarray, index: np.ndarray, sums: np.ndarray, step: int = 2**17) -> None:
+    """Add to each word's row of ``sums`` the vectors of the words within ``WINDOW`` places of it.
+
+    -1 stands for no word and reads the last row of ``index``, which is zero.
+    """
+    padded = np.pad(words, WINDOW, constant_values=-1)
+    for at in range(0, words.size, step):
+        here = padded[at : at + step + 2 * WINDOW]
+        own, vectors = here[WINDOW:-WINDOW], index[here]
+        real = np.flatnonzero(own >= 0)
+        if real.size:
+            near = sum(vectors[k : k + own.size] for k in range(2 * WINDOW + 1) if k != WINDOW)
+            order = real[np.argsort(own[real].astype(np.uint16), kind="stable")]
+            slots, starts = np.unique(own[order], return_index=True)
+            sums[slots] += np.add.reduceat(near[order].astype(np.int32), starts, axis=0, dtype=np.int32)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    index, sums = index_vectors(), np.zeros((SLOTS, SIZE))
+    index, sums = np.pad(index_vectors().astype(np.int8), ((0, 1), (0, 0))), np.zeros((SLOTS, SIZE), np.int64)
     waiting, held = [], 0
     apart = np.full(WINDOW, -1)
     for batch in batches:
@@ -81,7 +88,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if waiting:
         add_contexts(np.concatenate(waiting), index, sums)
     used = np.flatnonzero(sums.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(sums[used, dim].astype(np.int64)) for dim in range(SIZE))], ["slot", *(f"d{dim}" for dim in range(SIZE))])
+    yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(sums[used, dim]) for dim in range(SIZE))], ["slot", *(f"d{dim}" for dim in range(SIZE))])
 
 
 def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
