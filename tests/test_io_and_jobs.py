@@ -73,6 +73,24 @@ def test_build_marts_writes_nothing_when_a_check_fails(spark, scratch, tiny, mon
     assert not os.path.exists(out)
 
 
+def test_checks_and_exports_read_marts_that_were_built_once(spark, scratch, tiny, monkeypatch):
+    check, write, read_from = qa.check_marts, jobs.write_csv_export, {}
+
+    def noting_check(payback, survival):
+        read_from["checked"] = [sorted(payback.inputFiles()), sorted(survival.inputFiles())]
+        return check(payback, survival)
+
+    def noting_write(df, path):
+        read_from[os.path.basename(path)] = sorted(df.inputFiles())
+        write(df, path)
+
+    monkeypatch.setattr(qa, "check_marts", noting_check)
+    monkeypatch.setattr(jobs, "write_csv_export", noting_write)
+    jobs.build_cohort_marts(spark, tiny, os.path.join(scratch, "once"))
+    assert read_from["checked"] == [read_from[jobs.PAYBACK_MART], read_from[jobs.SURVIVAL_MART]]
+    assert not any("raw_" in f for files in read_from["checked"] for f in files)
+
+
 def test_partitioned_fact_rerun_replaces_months(spark, scratch, tiny):
     fact = catalog.order_fact(spark, tiny)
     path = os.path.join(scratch, "fact")
