@@ -198,6 +198,16 @@ def test_training_rows_are_bounded_though_ids_repeat(spark):
     assert found == [(t, "xx") for t in sorted(str(i).encode() for i in range(50))[:5]]
 
 
+def test_only_drawn_texts_are_joined_to_their_labels(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    labels = spark.range(0, 50, 2).select(F.col("id").alias("doc_id"), (F.col("id") % 4).alias("mark"))
+    how = (docs, "doc_id", "text", "mark", F.col("doc_id") < 40, 5, 100, labels)
+    plan = training.drawn_texts(*how)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join Inner") < plan.index("Join LeftSemi")
+    found = training.labelled_sample(*how)
+    assert len(found) == 5 and all(int(t) < 40 and int(t) % 4 == mark for t, mark in found)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     model = pieces.PieceModel(pieces.default_model())
