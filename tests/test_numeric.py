@@ -56,5 +56,13 @@ def test_trim_strips_unicode_space(spark):
     assert [r[0] for r in df.select(trim_unicode("s")).collect()] == ["meta_ads", "direct", "", None]
 
 
+def test_trim_strips_every_kind_of_space_at_the_edges_only(spark):
+    spaces = [*"\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000\ufeff", *map(chr, range(0x2000, 0x200B))]
+    texts = [f"{a}{b}x{a}y{b}{a}" for a, b in zip(spaces, reversed(spaces), strict=True)] + ["".join(spaces), "\u200bz\u200b"]
+    kept = [f"x{a}y" for a in spaces] + ["", "\u200bz\u200b"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, s string").select("i", trim_unicode("s")).collect()
+    assert [r[1] for r in sorted(rows)] == kept
+
+
 def test_half_up_helper():
     assert _half_up(115, 200, 2) == float(Decimal("0.575").quantize(Decimal("0.01"), ROUND_HALF_UP))
