@@ -160,3 +160,20 @@ def test_empty_spend_has_no_rows_checked(spark, tiny):
     models = Models(spark, tiny)
     report = qa.input_quality_report(models.raw_customers, models.raw_orders, models.raw_channel_spend.limit(0))
     assert {r.rows_checked for r in report.where("table_name = 'raw_channel_spend'").collect()} == {0}
+
+
+def test_exports_stage_and_number_the_orders_once(spark, scratch, odd, monkeypatch):
+    write, read_from = jobs.write_csv_export, {}
+
+    def noting_write(df, path):
+        read_from[os.path.basename(path)] = df.inputFiles()
+        write(df, path)
+
+    monkeypatch.setattr(jobs, "write_csv_export", noting_write)
+    counts = {r.mart_name: r.rows_written for r in jobs.export_marts(spark, odd, os.path.join(scratch, "exports")).collect()}
+    for name, query in ((jobs.PAYBACK_MART, catalog.cohort_payback), (jobs.SURVIVAL_MART, catalog.survival_input)):
+        assert not any("raw_orders" in f for f in read_from[name])
+        assert any(jobs.FACT_EXPORT in f for f in read_from[name])
+        expected = query(spark, odd)
+        assert _same(read_csv_export(spark, os.path.join(scratch, "exports", name), expected.schema), expected)
+        assert counts[name] == expected.count()

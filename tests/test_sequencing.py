@@ -61,3 +61,18 @@ def test_written_layers_give_the_same_marts(spark, odd):
     for name in ("payback", "survival", "fact"):
         a, b = getattr(lazy, name), getattr(written, name)
         assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.select(*a.columns).collect()), key=repr)
+
+
+def test_busy_accounts_only_decide_how_orders_are_numbered(spark, odd):
+    m = Models(spark, odd)
+    want = _expected(m.stg_orders, m.stg_customers)
+    some = sorted({r.customer_id for r in m.stg_orders.select("customer_id").distinct().collect() if r.customer_id})[::2]
+    for busy in ([], some):
+        assert _got(co.customer_order_fact(m.stg_customers, m.stg_orders, 3_600, busy)) == want
+
+
+def test_every_account_with_many_orders_is_busy(spark):
+    ids = spark.range(20_000).selectExpr("if(id % 10 = 0, 'GUEST', if(id % 7 = 0, null, string(id))) as customer_id")
+    busy = co.busy_accounts(ids.repartition(8), 0.01)
+    assert "GUEST" in busy and None not in busy and len(busy) <= 100
+    assert co.busy_accounts(ids.limit(0)) == []
