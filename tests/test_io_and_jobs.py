@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.operators import cohorts as co
 from cohortlens.operators import quality as qa
 from cohortlens.plans import catalog, jobs
 from cohortlens.plans.models import Models
@@ -177,3 +178,16 @@ def test_exports_stage_and_number_the_orders_once(spark, scratch, odd, monkeypat
         expected = query(spark, odd)
         assert _same(read_csv_export(spark, os.path.join(scratch, "exports", name), expected.schema), expected)
         assert counts[name] == expected.count()
+
+
+def test_incremental_merge_numbers_orders_from_the_stored_landings(spark, scratch, odd, monkeypatch):
+    number, read_from = co.customer_order_fact, []
+
+    def noting(customers, orders, *args, **options):
+        read_from.append({os.path.basename(os.path.dirname(f)) for f in orders.inputFiles()})
+        return number(customers, orders, *args, **options)
+
+    monkeypatch.setattr(co, "customer_order_fact", noting)
+    jobs.incremental_fact_upsert(spark, odd, work=os.path.join(scratch, "stored"))
+    assert "landings-0" in read_from[0] and len(read_from[0]) == 1
+    assert "landings-1" in read_from[1]
